@@ -1,0 +1,3 @@
+"""Reference SQL over the stored tables, registered as views under their names."""
+
+ORACLE_SQL: dict[str, str] = {}
