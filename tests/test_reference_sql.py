@@ -6,6 +6,8 @@ import pytest
 
 from capindex import jobs
 from capindex.operators import sql as op_sql
+from capindex.plans import sql as plan_sql
+from capindex.sources import sql as source_sql
 from conftest import assert_same_rows, data_dir, duck
 
 CHECKED = [
@@ -49,11 +51,30 @@ CHECKED = [
     "feed_history_mismatch",
     "watchlist_reconcile",
     "lookup_stock_key_all",
+    "daily_quote_extract",
+    "quote_history_explode",
+    "history_sorted",
+    "document_coverage",
+    "shares_outstanding_extract",
+    "detailed_quote_extract",
+    "watchlist_scan",
+    "attach_shares_outstanding",
+    "share_count_changes",
+    "document_bar_load",
+    "quote_history_import",
+    "source_bar_union",
+    "close_price_export",
+    "conform_legacy_schema",
+    "cascade_delete",
+    "update_stock_snapshot",
+    "update_index_snapshot",
+    "stock_refresh",
+    "index_refresh",
 ]
 
 
 def reference_sql(name: str) -> str:
-    for module in (op_sql,):
+    for module in (op_sql, source_sql, plan_sql):
         text = getattr(module, f"{name.upper()}_SQL", None)
         if text is not None:
             return text
