@@ -49,3 +49,9 @@ def points_sql(cap: str, divisor: int = 1_000_000) -> str:
 
 def change_sql(current: str, prior: str, scale: str = "DECIMAL(14,4)") -> str:
     return f"CAST(round_even({current} - {prior}, 2) AS {scale})"
+
+
+def form_encode_sql(x: str) -> str:
+    """Form encoding from DuckDB's RFC 3986 encoding: a space is '+', '*' is
+    kept and '~' is escaped."""
+    return f"replace(replace(replace(url_encode({x}), '%20', '+'), '%2A', '*'), '~', '%7E')"

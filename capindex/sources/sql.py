@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the document, page and watchlist sources."""
 
-from capindex.functions.sql import day_sql, price_sql, rtrim_sql, trim_sql, utc_date_sql, volume_sql
+from capindex.functions.sql import day_sql, form_encode_sql, price_sql, rtrim_sql, trim_sql, utc_date_sql, volume_sql
 
 _DATE_KEY = "'[0-9]{4}-[0-9]{2}-[0-9]{2}'"
 
@@ -147,3 +147,12 @@ SELECT id, symbol, previous_shares AS stored_shares, shares_outstanding AS page_
        shares_outstanding - previous_shares AS change
 FROM ({ATTACH_SHARES_OUTSTANDING_SQL}) WHERE shares_outstanding IS DISTINCT FROM previous_shares
 """
+
+
+REQUEST_MANIFEST_SQL = f"""
+SELECT id, marketsymbol,
+       'https://quotes.invalid/query?function=TIME_SERIES_DAILY&symbol=' || {form_encode_sql('marketsymbol')}
+           || '&outputsize=compact' AS url,
+       'https://pages.invalid/quote?symbol=' || {form_encode_sql("replace(symbol, '-', '.')")} AS page_url
+FROM stocks WHERE NOT inactive
+"""

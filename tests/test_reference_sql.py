@@ -70,6 +70,7 @@ CHECKED = [
     "update_index_snapshot",
     "stock_refresh",
     "index_refresh",
+    "request_manifest",
 ]
 
 
