@@ -170,22 +170,19 @@ def index_52_week_range(index_bars: DataFrame, as_of: str | dt.date, lookback_da
     )
 
 
-def index_refresh(
-    stocks: DataFrame,
-    memberships: DataFrame,
+def roll_index_snapshot(
     indexes: DataFrame,
     index_bars: DataFrame,
+    new_bars: DataFrame,
     day: str | dt.date,
     lookback_days: int = LOOKBACK_DAYS,
-    divisor: int = DIVISOR,
-) -> tuple[DataFrame, DataFrame]:
-    """The day's index bars and the refreshed index snapshot rows.
+) -> DataFrame:
+    """The refreshed snapshot rows of the indexes with a bar in ``new_bars``.
 
-    The 52-week range covers stored bars in the window plus the new bar, a
-    stored bar dated ``day`` being replaced by the new one. Returns
-    ``(new_bars, refreshed_rows)``; indexes without a bar are not returned.
+    The new close becomes the current value and the stored value the prior
+    close; the 52-week range covers stored bars in the window plus the new
+    bar, a stored bar dated ``day`` being replaced by the new one.
     """
-    new_bars = index_bar(indexes, memberships, stocks, day, divisor)
     window = index_bars.where(
         in_trailing_window("observation_date", day, lookback_days) & (F.col("observation_date") != as_date(day))
     ).select("index_id", "high_value", "low_value")
@@ -210,5 +207,22 @@ def index_refresh(
         "high_value_52_weeks": F.col("hi52"),
         "low_value_52_weeks": F.col("lo52"),
     }
-    rows = joined.select(*[new[c].alias(c) if c in new else F.col(c) for c in INDEX_COLUMNS])
-    return new_bars, rows
+    return joined.select(*[new[c].alias(c) if c in new else F.col(c) for c in INDEX_COLUMNS])
+
+
+def index_refresh(
+    stocks: DataFrame,
+    memberships: DataFrame,
+    indexes: DataFrame,
+    index_bars: DataFrame,
+    day: str | dt.date,
+    lookback_days: int = LOOKBACK_DAYS,
+    divisor: int = DIVISOR,
+) -> tuple[DataFrame, DataFrame]:
+    """The day's index bars and the refreshed index snapshot rows.
+
+    Returns ``(new_bars, refreshed_rows)``; indexes without a bar are not
+    returned. See ``roll_index_snapshot`` for how the rows are rolled.
+    """
+    new_bars = index_bar(indexes, memberships, stocks, day, divisor)
+    return new_bars, roll_index_snapshot(indexes, index_bars, new_bars, day, lookback_days)

@@ -103,6 +103,69 @@ def daily_quote_extract(docs: DataFrame, day: str | dt.date | None = None) -> Da
     )
 
 
+def document_entries(docs: DataFrame, start: str | dt.date, end: str | dt.date | None = None) -> DataFrame:
+    """Each document's parse state and its typed entries from ``start`` to
+    ``end`` (open-ended when ``end`` is None), one row per document.
+
+    The payload is dropped, so a run over many days parses every document once
+    and each day then looks its entry up in this much smaller table. Columns:
+    marketsymbol, fetched_at, valid_json, has_series and ``entries``, a map
+    from ``yyyy-MM-dd`` to the five parsed values.
+    """
+    lo = F.lit(to_day(start))
+    hi = F.lit(to_day(end)) if end is not None else None
+
+    def in_window(k: Column, _v: Column) -> Column:
+        d = k.try_cast("date")
+        ok = k.rlike(DATE_KEY) & (d >= lo)
+        return ok & (d <= hi) if hi is not None else ok
+
+    window = F.map_filter(F.col("series"), in_window)
+    typed = F.transform_values(window, lambda _k, v: F.struct(*entry_values(v)))
+    return parse_documents(docs).select(
+        "marketsymbol",
+        "fetched_at",
+        "valid_json",
+        F.col("series").isNotNull().alias("has_series"),
+        typed.alias("entries"),
+    )
+
+
+def extract_from_entries(entries: DataFrame, day: str | dt.date) -> DataFrame:
+    """``daily_quote_extract`` for ``day`` over ``document_entries`` rows whose
+    window covers ``day``: the same rows, values and reasons."""
+    d = to_day(day)
+    entry = F.try_element_at(F.col("entries"), F.lit(d.isoformat()))
+    picked = entries.select("marketsymbol", "fetched_at", "valid_json", "has_series", entry.alias("entry"))
+    any_bad = F.lit(False)
+    for c in BAR_VALUES:
+        any_bad = any_bad | F.col(f"entry.{c}").isNull()
+    reason = (
+        F.when(~F.col("valid_json"), F.lit("malformed_json"))
+        .when(~F.col("has_series"), F.lit("no_series"))
+        .when(F.col("entry").isNull(), F.lit("no_entry_for_day"))
+        .when(any_bad, F.lit("bad_value"))
+    )
+    ok = reason.isNull()
+    return picked.withColumn("reason", reason).select(
+        "marketsymbol",
+        "fetched_at",
+        F.when(ok, F.lit(d)).alias("observation_date"),
+        *[F.when(ok, F.col(f"entry.{c}")).alias(c) for c in BAR_VALUES],
+        "reason",
+    )
+
+
+def entry_days(entries: DataFrame) -> DataFrame:
+    """(marketsymbol, day) of every entry in ``document_entries`` rows whose
+    five values all parse."""
+    e = entries.select("marketsymbol", F.explode("entries").alias("key", "v"))
+    ok = F.lit(True)
+    for c in BAR_VALUES:
+        ok = ok & F.col(f"v.{c}").isNotNull()
+    return e.where(ok).select("marketsymbol", F.col("key").cast("date").alias("day"))
+
+
 def quote_history_explode(docs: DataFrame) -> DataFrame:
     """One row per (document, date key) of each document's date map.
 

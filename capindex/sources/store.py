@@ -17,6 +17,8 @@ The base folder may be read-only; nothing is ever written there.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,7 @@ class TableStore:
         self.spark = spark
         self.base_dir = base_dir
         self.root = root.rstrip("/")
+        self._base_top: dict[str, int] = {}
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -58,34 +61,56 @@ class TableStore:
     def appended_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def appended(self, name: str) -> DataFrame:
-        """Rows appended by this store, without the base table."""
+    def appended(self, name: str, dates: list | None = None) -> DataFrame:
+        """Rows appended by this store, without the base table; only the
+        month folders of ``dates`` are read when they are given."""
         schema = TABLES[name]
         path = self.appended_path(name)
         if not self._has_data(path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.names)
+        rows = self.spark.read.schema(schema).option("basePath", path).parquet(path)
+        if dates is not None:
+            months = sorted({d.strftime("%Y-%m") for d in dates})
+            rows = rows.where(F.col("month").isin(months) & F.col("observation_date").isin(list(dates)))
+        return rows.select(*schema.names)
 
     def _has_data(self, path: str) -> bool:
         return any(c.startswith("month=") for c in self._children(path))
 
-    def history(self, name: str) -> DataFrame:
-        """Base rows plus every committed append."""
-        return read_table(self.spark, self.base_dir, name).unionByName(self.appended(name))
-
-    def append_new(self, name: str, batch: DataFrame, order_by: list[str] | None = None) -> DataFrame:
+    def history(self, name: str, dates: list | None = None) -> DataFrame:
+        """Base rows plus every committed append; only rows dated ``dates``
+        when they are given (the filter reaches the Parquet scans)."""
+        base = read_table(self.spark, self.base_dir, name)
+        if dates is not None:
+            base = base.where(F.col("observation_date").isin(list(dates)))
+        return base.unionByName(self.appended(name, dates))
+
+    def _top_id(self, name: str, extra: DataFrame) -> int:
+        """The greatest stored id: that of the base table, read once per
+        store, or of the rows this store wrote (``extra``), which lie above it."""
+        if name not in self._base_top:
+            base = read_table(self.spark, self.base_dir, name, ["id"])
+            self._base_top[name] = base.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        written = extra.agg(F.max("id")).first()[0]
+        return max(self._base_top[name], written or 0)
+
+    def append_new(
+        self, name: str, batch: DataFrame, order_by: list[str] | None = None, dates: list | None = None
+    ) -> DataFrame:
         """Append the rows of ``batch`` whose natural key is not stored yet.
 
         New rows get ids above every stored id (unique, increasing with
-        ``order_by`` when given). Returns the rows that were written, read back.
+        ``order_by`` when given). ``dates``, when given, are all the dates the
+        batch holds, so only stored rows of those dates are checked. Returns
+        the rows this store has appended, read back.
         """
         keys = HISTORY_KEYS[name]
-        stored = self.history(name)
+        stored = self.history(name, dates)
         # A batch may repeat a key; one row per key is written.
         fresh = batch.dropDuplicates(keys).join(
             stored.where(F.col("observation_date").isNotNull()).select(*keys).distinct(), keys, "left_anti"
         )
-        top_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+        top_id = self._top_id(name, self.appended(name))
         if order_by:
             fresh = fresh.orderBy(*order_by)
         rows = fresh.withColumn("id", top_id + 1 + F.monotonically_increasing_id()).select(*TABLES[name].names)
@@ -124,12 +149,12 @@ class TableStore:
         leaves exactly one row per key. Keys already in history are skipped;
         ids are above every other stored id."""
         keys = HISTORY_KEYS[name]
-        stored = self.history(name)
-        others = stored.unionByName(self._day_segments(name, exclude=tag))
+        day = dt.date.fromisoformat(tag)
+        stored = self.history(name, [day])
         fresh = batch.dropDuplicates(keys).join(
             stored.where(F.col("observation_date").isNotNull()).select(*keys).distinct(), keys, "left_anti"
         )
-        top_id = others.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+        top_id = self._top_id(name, self.appended(name).unionByName(self._day_segments(name, exclude=tag)))
         rows = fresh.withColumn("id", top_id + 1 + F.monotonically_increasing_id()).select(*TABLES[name].names)
         rows.write.mode("overwrite").parquet(self.day_path(name, tag))
         return self.day_rows(name, tag)
