@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 # White space as Unicode defines it: ASCII controls 9-13 and 28-31, NEL and
 # every separator (space, no-break space, line and paragraph separators).
 WHITE_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]"
+# The same characters as a set, for trimming without a regular expression:
+# U+0009-000D, U+001C-001F, U+0085, then the separators U+0020, U+00A0,
+# U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85"
+    "\u0020\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -20,12 +29,12 @@ def _col(c: Column | str) -> Column:
 
 def strip_trailing_space(c: Column | str) -> Column:
     """Remove every trailing white-space character, keeping leading ones."""
-    return F.regexp_replace(_col(c), WHITE_SPACE + "+$", "")
+    return F.rtrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def strip_space(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(_col(c), "^" + WHITE_SPACE + "+|" + WHITE_SPACE + "+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def to_page_symbol(c: Column | str) -> Column:
