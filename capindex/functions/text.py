@@ -9,12 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as Unicode defines it: ASCII controls 9-13 and 28-31, NEL and
-# every separator (space, no-break space, line and paragraph separators).
-WHITE_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]"
-# The same characters as a set, for trimming without a regular expression:
-# U+0009-000D, U+001C-001F, U+0085, then the separators U+0020, U+00A0,
-# U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F and U+3000.
+# White space as Unicode defines it, as a set of characters to trim: the ASCII
+# controls U+0009-000D and U+001C-001F, NEL (U+0085), then every separator:
+# U+0020, U+00A0, U+1680, U+2000-200A, U+2028, U+2029, U+202F, U+205F, U+3000.
 WHITE_SPACE_CHARS = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85"
     "\u0020\u00a0\u1680"
