@@ -214,6 +214,12 @@ def index_levels_as_of(spark: SparkSession, tables_dir: str, as_of: str = ENTRY_
     return indexes.index_levels_as_of(t.stocks, t.memberships, t.stock_indexes, t.stock_bars, as_of, DIVISOR)
 
 
+def index_member_weights(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Each member's share of its index's close as of a day, from history."""
+    t = Tables(spark, tables_dir)
+    return indexes.index_member_weights(t.stocks, t.memberships, t.stock_indexes, t.stock_bars, as_of, DIVISOR)
+
+
 def index_bar(spark: SparkSession, tables_dir: str, day: str = NEXT_DAY) -> DataFrame:
     t = Tables(spark, tables_dir)
     return indexes.index_bar(t.stock_indexes, t.memberships, t.stocks, day, DIVISOR)
@@ -349,6 +355,11 @@ def trading_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.trading_days(Tables(spark, tables_dir).stock_bars)
 
 
+def stock_bar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return audit.stock_bar_gaps(t.stock_bars, t.stocks)
+
+
 def distinct_symbols_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.distinct_symbols_approx(Tables(spark, tables_dir).bar_records)
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from capindex.functions import as_date, differs, to_page_symbol, utc_date
+from capindex.functions import as_date, differs, strip_space, to_page_symbol, utc_date
 from capindex.operators.history import index_history
 from capindex.operators.indexes import member_pairs
 from capindex.operators.keys import (
@@ -289,11 +289,40 @@ def trading_days(stock_bars: DataFrame) -> DataFrame:
     )
 
 
+def stock_bar_gaps(stock_bars: DataFrame, stocks: DataFrame) -> DataFrame:
+    """Runs of trading days on which an active stock has no stored bar,
+    between two days on which it has one.
+
+    Trading days are the dates with any stored stock bar. Each is numbered in
+    date order; the numbering runs over the distinct dates alone (a few
+    hundred a year), so its single ordered window stays small. Each stock's
+    dated bars then carry the number of their next bar's day, and a jump of
+    more than one is a gap: ``after_date`` and ``before_date`` are the bars
+    around it and ``missing_days`` the trading days between them. No stock
+    is ever paired with every day.
+    """
+    dated = stock_bars.where(F.col("observation_date").isNotNull())
+    calendar = dated.select("observation_date").distinct()
+    numbered = calendar.withColumn("day_no", F.row_number().over(Window.orderBy("observation_date")))
+    active_ids = stocks.where(~F.col("inactive")).select(F.col("id").alias("stock_id"))
+    days = dated.join(active_ids, "stock_id", "left_semi").select("stock_id", "observation_date").distinct()
+    w = Window.partitionBy("stock_id").orderBy("observation_date")
+    steps = days.join(numbered, "observation_date").select(
+        "stock_id",
+        F.col("observation_date").alias("after_date"),
+        F.lead("observation_date").over(w).alias("before_date"),
+        (F.lead("day_no").over(w) - F.col("day_no") - 1).alias("missing_days"),
+    )
+    return steps.where(F.col("missing_days") > 0).select(
+        "stock_id", "after_date", "before_date", F.col("missing_days").cast("int").alias("missing_days")
+    )
+
+
 def distinct_symbols_approx(records: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct symbols received per UTC day (HyperLogLog++)."""
     typed = records.select(
         utc_date("received_at").alias("received_date"),
-        F.regexp_replace("marketsymbol", r"^[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+|[\t\n\x0B\f\r\x1C-\x1F\x{85}\p{Z}]+$", "").alias("s"),
+        strip_space("marketsymbol").alias("s"),
     )
     return typed.groupBy("received_date").agg(
         F.approx_count_distinct("s", relative_error).cast("double").alias("approx_symbols")

@@ -82,7 +82,7 @@ def index_levels(indexes: DataFrame, memberships: DataFrame, stocks: DataFrame,
     return sum_levels(index_member_points(indexes, memberships, stocks, divisor))
 
 
-def index_levels_as_of(
+def member_points_as_of(
     stocks: DataFrame,
     memberships: DataFrame,
     indexes: DataFrame,
@@ -90,12 +90,13 @@ def index_levels_as_of(
     as_of: str | dt.date,
     divisor: int = DIVISOR,
 ) -> DataFrame:
-    """Each active index's close, high and low as of a day, from history.
+    """(index_id, stock_id, close_points, high_points, low_points) of every
+    member of an active index as of a day, from history.
 
     Every active stock with a share count takes its latest bar on or before
     ``as_of`` that has close, high and low (highest id on a repeated date);
     its caps are exact truncated products and its points are floored per
-    member before summing. Stored snapshot metrics are not used.
+    member. Stored snapshot metrics are not used.
     """
     cand = bars.where(
         F.col("observation_date").isNotNull()
@@ -116,13 +117,52 @@ def index_levels_as_of(
     )
     ids = active_indexes(indexes).select(F.col("id").alias("index_id"))
     pairs = memberships.select("index_id", "stock_id").join(ids, "index_id", "left_semi").distinct()
-    points = pairs.join(caps, "stock_id").select(
+    return pairs.join(caps, "stock_id").select(
         "index_id",
+        "stock_id",
         index_points("c", divisor).alias("close_points"),
         index_points("h", divisor).alias("high_points"),
         index_points("l", divisor).alias("low_points"),
     )
-    return sum_levels(points)
+
+
+def index_levels_as_of(
+    stocks: DataFrame,
+    memberships: DataFrame,
+    indexes: DataFrame,
+    bars: DataFrame,
+    as_of: str | dt.date,
+    divisor: int = DIVISOR,
+) -> DataFrame:
+    """Each active index's close, high and low as of a day, from history:
+    the sums of its members' points (see ``member_points_as_of``)."""
+    return sum_levels(member_points_as_of(stocks, memberships, indexes, bars, as_of, divisor))
+
+
+def index_member_weights(
+    stocks: DataFrame,
+    memberships: DataFrame,
+    indexes: DataFrame,
+    bars: DataFrame,
+    as_of: str | dt.date,
+    divisor: int = DIVISOR,
+) -> DataFrame:
+    """Each member's share of its index's close as of a day.
+
+    ``weight`` is the member's close points over the index's close (the sum
+    of its members' close points), null when that sum is zero. The index
+    totals are one grouped sum joined back, so an index with many members
+    never gathers its rows in one place.
+    """
+    points = member_points_as_of(stocks, memberships, indexes, bars, as_of, divisor)
+    totals = points.groupBy("index_id").agg(F.sum("close_points").cast("long").alias("index_close"))
+    return points.join(totals, "index_id").select(
+        "index_id",
+        "stock_id",
+        F.col("close_points").cast("long").alias("close_points"),
+        "index_close",
+        F.when(F.col("index_close") != 0, F.col("close_points") / F.col("index_close")).alias("weight"),
+    )
 
 
 def index_bar(

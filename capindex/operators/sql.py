@@ -421,3 +421,49 @@ SELECT d.marketsymbol, max(s.id) AS stock_id
 FROM (SELECT DISTINCT marketsymbol FROM quote_documents) d JOIN stocks s ON s.marketsymbol = d.marketsymbol
 GROUP BY d.marketsymbol
 """
+
+
+INDEX_MEMBER_WEIGHTS_SQL = f"""
+WITH b AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY stock_id ORDER BY observation_date DESC, id DESC) AS rn
+    FROM stock_bars WHERE observation_date IS NOT NULL AND observation_date <= DATE '2024-12-13'
+      AND close_price IS NOT NULL AND high_price IS NOT NULL AND low_price IS NOT NULL
+  ) WHERE rn = 1
+),
+caps AS (
+  SELECT s.id AS stock_id, {cap_sql('b.close_price', 's.shares_outstanding')} AS c
+  FROM stocks s JOIN b ON b.stock_id = s.id WHERE NOT s.inactive AND s.shares_outstanding IS NOT NULL
+),
+pairs AS (
+  SELECT DISTINCT m.index_id, m.stock_id FROM memberships m JOIN stock_indexes i ON i.id = m.index_id AND NOT i.inactive
+),
+pts AS (
+  SELECT p.index_id, p.stock_id, CAST({points_sql('c')} AS BIGINT) AS close_points
+  FROM pairs p JOIN caps ON caps.stock_id = p.stock_id
+),
+tot AS (SELECT index_id, CAST(sum(close_points) AS BIGINT) AS index_close FROM pts GROUP BY index_id)
+SELECT pts.index_id, pts.stock_id, pts.close_points, tot.index_close,
+       CASE WHEN tot.index_close <> 0 THEN pts.close_points / tot.index_close END AS weight
+FROM pts JOIN tot USING (index_id)
+"""
+
+STOCK_BAR_GAPS_SQL = """
+WITH cal AS (
+  SELECT observation_date, row_number() OVER (ORDER BY observation_date) AS day_no
+  FROM (SELECT DISTINCT observation_date FROM stock_bars WHERE observation_date IS NOT NULL)
+),
+b AS (
+  SELECT DISTINCT stock_id, observation_date FROM stock_bars
+  WHERE observation_date IS NOT NULL AND stock_id IN (SELECT id FROM stocks WHERE NOT inactive)
+),
+n AS (
+  SELECT b.stock_id, b.observation_date, c.day_no,
+         lead(b.observation_date) OVER w AS next_date, lead(c.day_no) OVER w AS next_no
+  FROM b JOIN cal c USING (observation_date)
+  WINDOW w AS (PARTITION BY b.stock_id ORDER BY b.observation_date)
+)
+SELECT stock_id, observation_date AS after_date, next_date AS before_date,
+       CAST(next_no - day_no - 1 AS INTEGER) AS missing_days
+FROM n WHERE next_no - day_no > 1
+"""

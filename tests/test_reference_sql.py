@@ -71,6 +71,8 @@ CHECKED = [
     "stock_refresh",
     "index_refresh",
     "request_manifest",
+    "index_member_weights",
+    "stock_bar_gaps",
 ]
 
 
