@@ -87,7 +87,12 @@ def attach_shares_outstanding(stocks: DataFrame, pages: DataFrame) -> DataFrame:
     A stock matches the page whose symbol equals its own with '-' read as '.'
     (market ignored, case kept); the latest page per symbol wins.
     """
-    counts = latest_page_shares(pages)
+    return attach_page_shares(stocks, latest_page_shares(pages))
+
+
+def attach_page_shares(stocks: DataFrame, counts: DataFrame) -> DataFrame:
+    """``attach_shares_outstanding`` from per-symbol page counts
+    (``page_symbol``, ``page_shares``)."""
     active = active_stocks(stocks).withColumn("page_symbol", to_page_symbol("symbol"))
     return active.join(counts, "page_symbol").select(
         "id",
@@ -110,12 +115,16 @@ def market_caps(stocks: DataFrame) -> DataFrame:
 def stock_refresh(
     stocks: DataFrame,
     bars: DataFrame,
-    pages: DataFrame,
+    pages: DataFrame | None,
     day: str | dt.date,
     lookback_days: int = LOOKBACK_DAYS,
+    page_shares: DataFrame | None = None,
 ) -> DataFrame:
     """Refreshed snapshot rows of the active stocks that traded on ``day``.
 
+    Share counts come from the quote ``pages``, or from ``page_shares``
+    (``latest_page_shares`` rows) when a caller has extracted them already.
+
     A stock is refreshed when it has a bar dated ``day`` with close, high and
     low, and a share count from its quote page. The bar sets the prices, the
     stored current price becomes the prior close, the 52-week range spans the
@@ -131,7 +140,8 @@ def stock_refresh(
         F.col("high_price").alias("new_high"),
         F.col("low_price").alias("new_low"),
     )
-    shares = attach_shares_outstanding(stocks, pages).select("id", F.col("shares_outstanding").alias("new_shares"))
+    counts = page_shares if page_shares is not None else latest_page_shares(pages)
+    shares = attach_page_shares(stocks, counts).select("id", F.col("shares_outstanding").alias("new_shares"))
     ranges = stock_52_week_range(bars, day, lookback_days).select(
         F.col("stock_id").alias("id"),
         F.col("high_price_52_weeks").alias("new_high_52"),
