@@ -230,3 +230,24 @@ def test_incremental_refresh_equals_replay(spark, small):
         store, t.quote_documents, t.quote_pages, stored_last + dt.timedelta(days=1), None
     )
     assert rows_of_spark(streamed, streamed.columns) == rows_of_spark(replayed, streamed.columns)
+
+
+def test_daily_refresh_quarantines_documents_of_the_day(spark):
+    folder = data_dir("odd")
+    t = Tables(spark, folder)
+    day = dt.date(2024, 12, 16)
+    store = TableStore(spark, folder, session.work_dir(spark, "refresh-quarantine"))
+    refresh.daily_refresh(store, t.quote_documents, t.quote_pages, day)
+    got = spark.read.parquet(f"{store.root}/quarantine/documents/day={day.isoformat()}")
+    # The same judgement from the one-day extract over the raw documents.
+    from capindex.operators.keys import active_symbol_keys
+    from capindex.sources.documents import daily_quote_extract
+
+    judged = daily_quote_extract(t.quote_documents, day).join(active_symbol_keys(t.stocks), "marketsymbol", "left")
+    reason = F.coalesce(F.col("reason"), F.when(F.col("stock_id").isNull(), F.lit("unknown_symbol")))
+    judged = judged.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    own_day = F.date_sub(F.to_date(F.col("fetched_at")), 1) == F.lit(day)
+    want = judged.where(own_day | F.col("reason").isin("bad_value", "unknown_symbol"))
+    cols = ["marketsymbol", "fetched_at", "reason"]
+    assert rows_of_spark(got, cols) == rows_of_spark(want, cols)
+    assert sum(rows_of_spark(got, cols).values()) > 0
