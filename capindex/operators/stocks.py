@@ -119,11 +119,14 @@ def stock_refresh(
     day: str | dt.date,
     lookback_days: int = LOOKBACK_DAYS,
     page_shares: DataFrame | None = None,
+    ranges: DataFrame | None = None,
 ) -> DataFrame:
     """Refreshed snapshot rows of the active stocks that traded on ``day``.
 
     Share counts come from the quote ``pages``, or from ``page_shares``
-    (``latest_page_shares`` rows) when a caller has extracted them already.
+    (``latest_page_shares`` rows) when a caller has extracted them already;
+    the 52-week range from ``ranges`` (``stock_52_week_range`` rows) when a
+    caller has it from a cheaper source.
 
     A stock is refreshed when it has a bar dated ``day`` with close, high and
     low, and a share count from its quote page. The bar sets the prices, the
@@ -142,7 +145,9 @@ def stock_refresh(
     )
     counts = page_shares if page_shares is not None else latest_page_shares(pages)
     shares = attach_page_shares(stocks, counts).select("id", F.col("shares_outstanding").alias("new_shares"))
-    ranges = stock_52_week_range(bars, day, lookback_days).select(
+    if ranges is None:
+        ranges = stock_52_week_range(bars, day, lookback_days)
+    ranges = ranges.select(
         F.col("stock_id").alias("id"),
         F.col("high_price_52_weeks").alias("new_high_52"),
         F.col("low_price_52_weeks").alias("new_low_52"),

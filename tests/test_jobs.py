@@ -251,3 +251,25 @@ def test_daily_refresh_quarantines_documents_of_the_day(spark):
     cols = ["marketsymbol", "fetched_at", "reason"]
     assert rows_of_spark(got, cols) == rows_of_spark(want, cols)
     assert sum(rows_of_spark(got, cols).values()) > 0
+
+
+@pytest.mark.parametrize(
+    "start, days, lookback",
+    [
+        ("2024-12-16", ["2024-12-16", "2024-12-01", "2024-12-31"], 362),
+        ("2024-07-17", ["2024-07-17", "2024-09-30", "2024-12-13"], 362),
+        ("2024-07-17", ["2024-09-30", "2024-12-13", "2024-07-01"], 30),
+        ("2024-03-01", ["2024-03-01", "2024-12-13"], 5),
+    ],
+)
+def test_monthly_extremes_give_the_window_range(spark, folder, start, days, lookback):
+    from capindex.operators.stocks import stock_52_week_range
+
+    store = TableStore(spark, folder, session.work_dir(spark, "extremes"))
+    extremes = refresh.MonthlyExtremes(store, start)
+    bars = store.history("stock_bars")
+    for day in map(dt.date.fromisoformat, days):
+        assert extremes.covers(day)
+        got = extremes.ranges(bars, day, lookback)
+        want = stock_52_week_range(bars, day, lookback)
+        assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns), day
