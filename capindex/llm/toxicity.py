@@ -123,8 +123,9 @@ class ToxicityModel:
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
         words = [WORD.findall(text.lower()) for text in texts]
-        for word in set().union(*words) - self.known.keys():
-            self.known[word] = float(self.weights[feature_places(word)].sum())
+        for word in set().union(*words):
+            if word not in self.known:
+                self.known[word] = float(self.weights[feature_places(word)].sum())
         # Every text starts a new chain.
         chains = [-(-len(w) // CHAIN) for w in words]
         evidence = np.full((sum(chains), CHAIN), -30.0)
