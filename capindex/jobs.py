@@ -246,7 +246,9 @@ def index_refresh(spark: SparkSession, tables_dir: str, day: str = NEXT_DAY) ->
     store.write_day("index_bars", new_bars, tag)
     merged = t.stock_indexes.join(rows.select("id"), "id", "left_anti").unionByName(rows)
     written = store.write_snapshot("stock_indexes", merged, tag)
-    return written.join(store.day_rows("index_bars", tag).select(F.col("index_id").alias("id")), "id", "left_semi")
+    # Bars that are already stored are not written again, but their indexes are
+    # refreshed all the same.
+    return written.join(new_bars.select(F.col("index_id").alias("id")), "id", "left_semi")
 
 
 # -- history --------------------------------------------------------------------------------
