@@ -42,9 +42,11 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     payload itself is a non-empty map whose every key is a date.
     """
     top = F.from_json("payload", "map<string,string>")
+    # In brackets, a text that goes on after its first value is no single value.
+    values = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
     series_raw = F.try_element_at(F.col("top"), F.lit(SERIES_KEY))
     return (
-        docs.withColumn("valid_json", F.get_json_object("payload", "$").isNotNull())
+        docs.withColumn("valid_json", F.coalesce(F.size(values) == 1, F.lit(False)))
         .withColumn("top", F.when(F.col("valid_json"), top))
         .withColumn(
             "series",
@@ -80,9 +82,11 @@ def daily_quote_extract(docs: DataFrame, day: str | dt.date | None = None) -> Da
     """
     day_col = F.lit(to_day(day)) if day is not None else F.date_sub(utc_date("fetched_at"), 1)
     parsed = parse_documents(docs).withColumn("observation_date", day_col)
-    entry_text = F.try_element_at(F.col("series"), F.date_format("observation_date", "yyyy-MM-dd"))
-    parsed = parsed.withColumn("entry", entry_text).select(
-        "marketsymbol", "fetched_at", "observation_date", "valid_json", "series", "entry", *entry_values(F.col("entry"))
+    key = F.date_format("observation_date", "yyyy-MM-dd")
+    parsed = parsed.withColumns(
+        {"entry": F.try_element_at(F.col("series"), key), "has_entry": F.map_contains_key("series", key)}
+    ).select(
+        "marketsymbol", "fetched_at", "observation_date", "valid_json", "series", "has_entry", *entry_values(F.col("entry"))
     )
     any_bad = F.lit(False)
     for c in BAR_VALUES:
@@ -90,7 +94,7 @@ def daily_quote_extract(docs: DataFrame, day: str | dt.date | None = None) -> Da
     reason = (
         F.when(~F.col("valid_json"), F.lit("malformed_json"))
         .when(F.col("series").isNull(), F.lit("no_series"))
-        .when(F.col("entry").isNull(), F.lit("no_entry_for_day"))
+        .when(~F.col("has_entry"), F.lit("no_entry_for_day"))
         .when(any_bad, F.lit("bad_value"))
     )
     ok = reason.isNull()
