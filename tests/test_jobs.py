@@ -19,7 +19,7 @@ from capindex.sources.store import TableStore
 from capindex.sources.tables import Tables
 from capindex.streaming import feed_upsert
 from capindex.sources.sql import HISTORY_SORTED_SQL
-from conftest import _norm, data_dir, duck, rows_of_spark
+from market_support import norm, data_dir, duck, rows_of_spark
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -76,7 +76,7 @@ def test_history_head_keys(spark, folder):
         f"""SELECT observation_date, marketsymbol, fetched_at FROM ({HISTORY_SORTED_SQL})
             ORDER BY observation_date NULLS FIRST, marketsymbol NULLS FIRST, fetched_at NULLS FIRST LIMIT 5"""
     ).fetchall()
-    assert [tuple(_norm(v) for v in row) for row in got] == [tuple(_norm(v) for v in row) for row in want]
+    assert [tuple(norm(v) for v in row) for row in got] == [tuple(norm(v) for v in row) for row in want]
 
 
 def test_append_bars_adds_new_keys_once(spark, folder):

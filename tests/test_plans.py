@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from capindex.operators.stocks import stock_52_week_range
 from capindex.sources.tables import Tables, read_table
-from conftest import data_dir
+from market_support import data_dir
 
 
 def _plan(df) -> str:

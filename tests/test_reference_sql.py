@@ -8,7 +8,7 @@ from capindex import jobs
 from capindex.operators import sql as op_sql
 from capindex.plans import sql as plan_sql
 from capindex.sources import sql as source_sql
-from conftest import assert_same_rows, data_dir, duck
+from market_support import assert_same_rows, data_dir, duck
 
 CHECKED = [
     "table_scan",
