@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from capindex.operators.keys import active_symbol_keys, all_symbol_keys, feed_winners, pick_max
 from capindex.schemas import PRICE, STOCK_BAR_COLUMNS
-from capindex.sources.documents import daily_quote_extract, quote_history_explode
+from capindex.sources.documents import daily_quote_extract, documents_without_history, quote_history_explode
 from capindex.sources.feed import bars_from_records, record_problem
 from capindex.sources.store import TableStore
 from capindex.sources.watchlist import watchlist_scan
@@ -125,8 +125,7 @@ def quote_history_import(
     best = pick_max(keyed, ["stock_id", "observation_date"], ["fetched_at", "close_price", "volume"], VALUES)
     new = not_yet_stored(best, stock_bars).select(*BAR_OUT).orderBy("observation_date", "stock_id")
     if store is not None:
-        without_map = docs.join(entries.select("marketsymbol", "fetched_at").distinct(), ["marketsymbol", "fetched_at"], "left_anti")
-        store.write_table("quarantine/history_documents", without_map.select("marketsymbol", "fetched_at"))
+        store.write_table("quarantine/history_documents", documents_without_history(docs))
         store.append_new("stock_bars", as_stored_bars(new), order_by=["observation_date", "stock_id"])
     return new
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,37 +73,34 @@ def cascade_delete(
     store: TableStore,
     stock_ids: DataFrame | None = None,
     index_ids: DataFrame | None = None,
-    tag: str = "cascade",
 ) -> DataFrame:
     """Delete stocks and indexes with their bars and memberships.
 
-    ``stock_ids`` and ``index_ids`` are one-column frames of ``id``; by
-    default every inactive stock and index. Each table is written as a new
-    version without the deleted rows. Returns per table the rows before,
-    deleted and after; a rerun on the result deletes nothing more.
+    ``stock_ids`` and ``index_ids`` are frames with a column ``id``; by default
+    every inactive stock and index. The store leaves the deleted rows out of
+    every later read, and each table is written without them under
+    ``remaining/<run>``. Returns per table the rows before, deleted and after;
+    a rerun deletes nothing more.
     """
-    stocks = store.snapshot("stocks")
-    indexes = store.snapshot("stock_indexes")
-    memberships = store.snapshot("memberships")
-    stock_bars = store.snapshot("stock_bars")
-    index_bars = store.snapshot("index_bars")
+    readers = {
+        "stocks": store.snapshot,
+        "stock_indexes": store.snapshot,
+        "stock_bars": store.history_with_days,
+        "index_bars": store.history_with_days,
+        "memberships": store.snapshot,
+    }
+    before = {name: read(name) for name, read in readers.items()}
     if stock_ids is None:
-        stock_ids = stocks.where(F.col("inactive")).select("id")
+        stock_ids = before["stocks"].where(F.col("inactive"))
     if index_ids is None:
-        index_ids = indexes.where(F.col("inactive")).select("id")
-    sid = stock_ids.select(F.col("id").alias("stock_id")).distinct()
-    iid = index_ids.select(F.col("id").alias("index_id")).distinct()
-    kept = {
-        "stocks": stocks.join(sid.withColumnRenamed("stock_id", "id"), "id", "left_anti"),
-        "stock_indexes": indexes.join(iid.withColumnRenamed("index_id", "id"), "id", "left_anti"),
-        "stock_bars": stock_bars.join(sid, "stock_id", "left_anti"),
-        "index_bars": index_bars.join(iid, "index_id", "left_anti"),
-        "memberships": memberships.join(sid, "stock_id", "left_anti").join(iid, "index_id", "left_anti"),
-    }
-    before = {"stocks": stocks, "stock_indexes": indexes, "stock_bars": stock_bars, "index_bars": index_bars, "memberships": memberships}
+        index_ids = before["stock_indexes"].where(F.col("inactive"))
+    # Frames made before these deletes don't know of them, so they still count all rows.
+    store.delete("stocks", stock_ids)
+    store.delete("stock_indexes", index_ids)
+    run = uuid.uuid4().hex
     counts = []
-    for name, df in kept.items():
-        written = store.write_snapshot(name, df, tag)
+    for name, read in readers.items():
+        written = store.spark.read.parquet(store.write_table(f"remaining/{run}/{name}", read(name)))
         counts.append(
             before[name].agg(F.count(F.lit(1)).alias("rows_before"))
             .select(F.lit(name).alias("table_name"), "rows_before")

@@ -170,6 +170,24 @@ def entry_days(entries: DataFrame) -> DataFrame:
     return e.where(ok).select("marketsymbol", F.col("key").cast("date").alias("day"))
 
 
+def _date_map() -> Column:
+    """The date map of a parsed document: the payload itself when it is a bare
+    date map, else the object under the envelope key."""
+    return F.when(F.col("bare"), F.col("top")).otherwise(F.col("series"))
+
+
+def documents_without_history(docs: DataFrame) -> DataFrame:
+    """(marketsymbol, fetched_at) of each document that holds no date map."""
+    return parse_documents(docs).where(_date_map().isNull()).select("marketsymbol", "fetched_at")
+
+
+def unusable_documents(entries: DataFrame) -> DataFrame:
+    """Documents among ``document_entries`` rows that can give no day a bar,
+    with the reason ``daily_quote_extract`` gives."""
+    reason = F.when(~F.col("valid_json"), F.lit("malformed_json")).otherwise(F.lit("no_series"))
+    return entries.where(~F.col("valid_json") | ~F.col("has_series")).select("marketsymbol", "fetched_at", reason.alias("reason"))
+
+
 def quote_history_explode(docs: DataFrame) -> DataFrame:
     """One row per (document, date key) of each document's date map.
 
@@ -178,8 +196,7 @@ def quote_history_explode(docs: DataFrame) -> DataFrame:
     or bad field is null and the row stays.
     """
     parsed = parse_documents(docs)
-    date_map = F.when(F.col("bare"), F.col("top")).otherwise(F.col("series"))
-    exploded = parsed.select("marketsymbol", "fetched_at", F.explode(date_map).alias("key", "entry"))
+    exploded = parsed.select("marketsymbol", "fetched_at", F.explode(_date_map()).alias("key", "entry"))
     return exploded.select(
         "marketsymbol",
         "fetched_at",

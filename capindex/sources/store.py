@@ -12,6 +12,10 @@ tables under a writable root:
   Readers take the latest complete version (one holding ``_SUCCESS``), so old
   versions stay readable and a failed write is never seen.
 
+Deleted stocks and indexes are remembered by id under ``<root>/deleted/<name>/``.
+Every read of history or a snapshot leaves out their rows, so a later refresh,
+whatever version it starts from, cannot bring them back.
+
 The base folder may be read-only; nothing is ever written there.
 """
 
@@ -31,6 +35,15 @@ HISTORY_KEYS = {
     "index_bars": ["index_id", "observation_date"],
 }
 
+# Per table, the columns that refer to a stock or an index.
+OWNERS = {
+    "stocks": {"id": "stocks"},
+    "stock_indexes": {"id": "stock_indexes"},
+    "stock_bars": {"stock_id": "stocks"},
+    "index_bars": {"index_id": "stock_indexes"},
+    "memberships": {"stock_id": "stocks", "index_id": "stock_indexes"},
+}
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, base_dir: str, root: str):
@@ -57,6 +70,19 @@ class TableStore:
             return []
         return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
+    # -- deletes -------------------------------------------------------------
+    def delete(self, name: str, ids: DataFrame) -> None:
+        """Delete the stocks or indexes with these ids, and all that refers to them."""
+        ids.select(F.col("id").cast("long")).distinct().write.mode("append").parquet(f"{self.root}/deleted/{name}")
+
+    def _without_deleted(self, name: str, rows: DataFrame) -> DataFrame:
+        for column, owner in OWNERS[name].items():
+            path = f"{self.root}/deleted/{owner}"
+            if self._exists(path):
+                deleted = self.spark.read.schema("id long").parquet(path).withColumnRenamed("id", column)
+                rows = rows.join(deleted, column, "left_anti")
+        return rows.select(*TABLES[name].names)
+
     # -- history -------------------------------------------------------------
     def appended_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -83,7 +109,7 @@ class TableStore:
         base = read_table(self.spark, self.base_dir, name)
         if dates is not None:
             base = base.where(F.col("observation_date").isin(list(dates)))
-        return base.unionByName(self.appended(name, dates))
+        return self._without_deleted(name, base.unionByName(self.appended(name, dates)))
 
     def _top_id(self, name: str, extra: DataFrame) -> int:
         """The greatest stored id: that of the base table, read once per
@@ -141,7 +167,8 @@ class TableStore:
 
     def history_with_days(self, name: str, exclude: str | None = None) -> DataFrame:
         """History plus the rows of every day segment (but ``exclude``)."""
-        return self.history(name).unionByName(self._day_segments(name, exclude=exclude))
+        segments = self._without_deleted(name, self._day_segments(name, exclude=exclude))
+        return self.history(name).unionByName(segments)
 
     def write_day(self, name: str, batch: DataFrame, tag: str) -> DataFrame:
         """Write the rows a daily run produces for day ``tag``, replacing that
@@ -176,9 +203,8 @@ class TableStore:
         """The latest complete version (older than ``before`` when given),
         or the base table when there is none."""
         tags = [t for t in self.versions(name) if before is None or t < before]
-        if not tags:
-            return read_table(self.spark, self.base_dir, name)
-        return self.version(name, tags[-1])
+        rows = self.version(name, tags[-1]) if tags else read_table(self.spark, self.base_dir, name)
+        return self._without_deleted(name, rows)
 
     def version(self, name: str, tag: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.versions_path(name)}/v={tag}")

@@ -5,6 +5,7 @@ or brute-force computation, a round trip, or a property the job promises."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections import Counter, defaultdict
 
@@ -15,9 +16,12 @@ from capindex import jobs, session
 from capindex.functions.sql import trim_sql
 from capindex.operators.keys import latest_per_key
 from capindex.plans import loads, refresh
+from capindex.plans.maintenance import cascade_delete
+from capindex.schemas import QUOTE_DOCUMENTS
+from capindex.sources.documents import SERIES_KEY
 from capindex.sources.store import TableStore
 from capindex.sources.tables import Tables
-from capindex.streaming import feed_upsert
+from capindex.streaming import feed_upsert, incremental
 from capindex.sources.sql import HISTORY_SORTED_SQL
 from market_support import norm, data_dir, duck, rows_of_spark
 
@@ -126,6 +130,8 @@ def test_feed_stream_upsert_any_split_and_restart(spark):
     got = feed_upsert.read_upserted(spark, root)
     want = latest_per_key(records)
     assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
+    stored = spark.read.parquet(f"{root}/table")
+    assert stored.count() == stored.select("marketsymbol", "observation_date").distinct().count() > 0
 
 
 def test_quote_page_price_extract_on_made_up_pages(spark):
@@ -183,7 +189,7 @@ def _snapshot_rows(store: TableStore, name: str) -> Counter:
 
 
 def _history_keys(store: TableStore, name: str, key: str) -> Counter:
-    df = store.history_with_days(name) if name == "index_bars" else store.history(name)
+    df = store.history_with_days(name)
     return Counter((r[key], r["observation_date"]) for r in df.select(key, "observation_date").collect())
 
 
@@ -237,20 +243,91 @@ def test_daily_refresh_quarantines_documents_of_the_day(spark):
     t = Tables(spark, folder)
     day = dt.date(2024, 12, 16)
     store = TableStore(spark, folder, session.work_dir(spark, "refresh-quarantine"))
-    refresh.daily_refresh(store, t.quote_documents, t.quote_pages, day)
+    made_up = [_document("NO SUCH STOCK", "2024-12-17T01:00:00", {"2024-12-16": 1, "2024-12-13": 1})]
+    documents = t.quote_documents.unionByName(spark.createDataFrame(made_up, QUOTE_DOCUMENTS))
+    refresh.daily_refresh(store, documents, t.quote_pages, day)
     got = spark.read.parquet(f"{store.root}/quarantine/documents/day={day.isoformat()}")
     # The same judgement from the one-day extract over the raw documents.
     from capindex.operators.keys import active_symbol_keys
     from capindex.sources.documents import daily_quote_extract
 
-    judged = daily_quote_extract(t.quote_documents, day).join(active_symbol_keys(t.stocks), "marketsymbol", "left")
+    judged = daily_quote_extract(documents, day).join(active_symbol_keys(t.stocks), "marketsymbol", "left")
     reason = F.coalesce(F.col("reason"), F.when(F.col("stock_id").isNull(), F.lit("unknown_symbol")))
     judged = judged.withColumn("reason", reason).where(F.col("reason").isNotNull())
     own_day = F.date_sub(F.to_date(F.col("fetched_at")), 1) == F.lit(day)
-    want = judged.where(own_day | F.col("reason").isin("bad_value", "unknown_symbol"))
+    no_entry = F.col("reason") == "no_entry_for_day"
+    want = judged.where((own_day & no_entry) | F.col("reason").isin("bad_value", "unknown_symbol"))
     cols = ["marketsymbol", "fetched_at", "reason"]
     assert rows_of_spark(got, cols) == rows_of_spark(want, cols)
     assert sum(rows_of_spark(got, cols).values()) > 0
+    # Documents without any entries are kept once, whatever day they were fetched for.
+    unusable = spark.read.parquet(f"{store.root}/quarantine/unusable_documents")
+    raw = daily_quote_extract(t.quote_documents).where("reason in ('malformed_json', 'no_series')")
+    assert rows_of_spark(unusable, cols) == rows_of_spark(raw, cols)
+    assert unusable.count() > 0
+
+
+def _document(symbol: str, fetched: str, closes: dict[str, int]):
+    """A made-up quote document with one entry per day."""
+    entries = {
+        day: {"1. open": "10", "2. high": "90", "3. low": "5", "4. close": str(close), "5. volume": "100"}
+        for day, close in closes.items()
+    }
+    at = dt.datetime.fromisoformat(fetched).replace(tzinfo=dt.timezone.utc)
+    return symbol, at, json.dumps({SERIES_KEY: entries})
+
+
+def test_stream_gives_the_replay_whatever_the_landing_order(spark, small):
+    t = Tables(spark, small)
+    first, second = [r[0] for r in t.stocks.where("not inactive").orderBy("id").select("marketsymbol").limit(2).collect()]
+    documents = [
+        _document(first, "2024-12-17T01:00:00", {"2024-12-16": 10}),
+        _document(second, "2024-12-18T01:00:00", {"2024-12-16": 30, "2024-12-17": 31}),
+        # The first stock's close, revised.
+        _document(first, "2024-12-18T02:00:00", {"2024-12-16": 20, "2024-12-17": 21}),
+        # Made up to be cut off, and alone in its batch.
+        (first, dt.datetime(2024, 12, 15, 1, tzinfo=dt.timezone.utc), '{"cut'),
+    ]
+
+    def state(store):
+        out = []
+        for name in ("stocks", "stock_indexes", "stock_bars", "index_bars"):
+            bars = name.endswith("bars")
+            rows = store.history_with_days(name).where("observation_date >= '2024-12-16'") if bars else store.snapshot(name)
+            out.append(rows_of_spark(rows, [c for c in rows.columns if not (bars and c == "id")]))
+        return out
+
+    replayed = TableStore(spark, small, session.work_dir(spark, "order-replay"))
+    refresh.daily_replay(replayed, spark.createDataFrame(documents, QUOTE_DOCUMENTS), t.quote_pages, "2024-12-16", None)
+    want = state(replayed)
+    for order in (documents, documents[::-1]):
+        source = session.work_dir(spark, "order-landing")
+        store = TableStore(spark, small, session.work_dir(spark, "order-stream"))
+        # Each document lands alone, and the stream starts anew for it.
+        for document in order:
+            spark.createDataFrame([document], QUOTE_DOCUMENTS).coalesce(1).write.mode("append").parquet(source)
+            incremental.run_incremental_refresh(spark, store, source, t.quote_pages)
+        assert state(store) == want
+        unusable = spark.read.parquet(f"{store.root}/quarantine/unusable_documents")
+        assert [r["reason"] for r in unusable.collect()] == ["malformed_json"]
+
+
+def test_deleted_stocks_stay_deleted(spark, small):
+    t = Tables(spark, small)
+    store = TableStore(spark, small, session.work_dir(spark, "lasting-delete"))
+    refresh.daily_refresh(store, t.quote_documents, t.quote_pages, "2024-12-16")
+    active = t.stocks.where("not inactive").select(F.col("id").alias("stock_id"))
+    stock = t.memberships.join(active, "stock_id").agg(F.min("stock_id")).first()[0]
+    ids, none = spark.createDataFrame([(stock,)], "id long"), spark.createDataFrame([], "id long")
+    bars = store.history_with_days("stock_bars")
+    total, owned = bars.count(), bars.where(F.col("stock_id") == stock).count()
+    counts = {r["table_name"]: r for r in cascade_delete(store, ids, none).collect()}
+    assert counts["stocks"]["rows_deleted"] == 1 and counts["memberships"]["rows_deleted"] > 0
+    assert counts["stock_bars"]["rows_before"] == total and counts["stock_bars"]["rows_deleted"] == owned > 0
+    assert all(r["rows_deleted"] == 0 for r in cascade_delete(store, ids, none).collect())
+    refresh.daily_refresh(store, t.quote_documents, t.quote_pages, "2024-12-17")
+    assert store.snapshot("stocks").where(F.col("id") == stock).isEmpty()
+    assert store.history_with_days("stock_bars").where(F.col("stock_id") == stock).isEmpty()
 
 
 @pytest.mark.parametrize(
