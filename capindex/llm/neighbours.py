@@ -6,8 +6,10 @@ files, one per pivot, with the pivot's rank in their order. A query reads the fi
 of its own nearest pivots and adds up footrule distances between the two orders.
 The best share of the shard is then ranked by the exact inner product.
 
-The pivots are a fixed number of rows, chosen by a hash of their id. All other
-work covers every row. Queries are searched in blocks of bounded size.
+The pivots are a fixed number of rows that lie apart, chosen from a sample by a
+hash of their id. Pivots close to each other would order all vectors alike, and a
+large group of near copies would fill the orders with them. All other work covers
+every row. Queries are searched in blocks of bounded size.
 
 Results: vectors that are null, all zero, or hold a null or non-finite component
 take no part; nor do those whose length differs from that of most rows. A query
@@ -25,6 +27,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PIVOTS = 128
+PIVOT_SAMPLE = 4096
+# Greatest cosine between two pivots. The next one holds when the sample has too few.
+PIVOT_COSINES = (0.8, 0.9, 0.99, 1 - 1e-9)
 ORDER_LENGTH = 64  # pivots of each order that are posted
 SHARD_VECTORS = 8192
 QUERY_BLOCK = 50_000
@@ -37,6 +42,20 @@ def matrix(table: pa.Table) -> np.ndarray:
     return flat.astype("f8").reshape(table.num_rows, -1)
 
 
+def spread_pivots(sample: np.ndarray) -> np.ndarray:
+    """Up to ``PIVOTS`` rows of ``sample`` that lie apart, early rows first."""
+    # Scaled by the largest component first, so that no square overflows.
+    directions = sample / np.abs(sample).max(axis=1, keepdims=True)
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    chosen, nearest = [], np.full(len(sample), -1.0)
+    for limit in PIVOT_COSINES:
+        for row in range(len(sample)):
+            if len(chosen) < PIVOTS and nearest[row] <= limit:
+                chosen.append(row)
+                nearest = np.maximum(nearest, directions @ directions[row])
+    return sample[chosen]
+
+
 def pivot_ranks(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Each pivot's rank in each vector's order, cut at ``ORDER_LENGTH``."""
     order = np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")
@@ -88,9 +107,8 @@ def nearest_neighbours(df: DataFrame, is_query: Column, k: int = 20) -> DataFram
     rows = valid.filter(F.size("embedding") == length).select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), is_query.alias("is_query")
     )
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * PIVOTS).select("embedding").collect()
-    different = dict.fromkeys(tuple(r["embedding"]) for r in sample)
-    pivots = np.array(list(different)[:PIVOTS], "f8").reshape(-1, max(1, length))
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_SAMPLE).select("embedding").toArrow()
+    pivots = spread_pivots(matrix(sample)) if total else np.zeros((0, 1))
     queries = rows.filter("is_query").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     shards, blocks = max(1, ceil(total / SHARD_VECTORS)), max(1, ceil(total / QUERY_BLOCK / 4))
     numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
