@@ -57,15 +57,13 @@ def benchmark_overlaps(
     """
     items = benchmark.select("item_id", words_of(F.col("text")).alias("item_words"))
     place = F.col("place")
-    every_mask = F.array(*(seed("item_words", place, mask) for mask in range(len(MASKS))))
+    every_mask = lambda words: F.explode(F.array(*(seed(words, place, mask) for mask in range(len(MASKS)))))
     windows = windows_of(items, "item_words").select(
-        "item_id", "item_words", place.alias("item_place"), F.explode(every_mask).alias("seed")
+        "item_id", "item_words", place.alias("item_place"), every_mask("item_words").alias("seed")
     )
     blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
     texts = docs.select(F.col("doc_id").cast("long"), words_of(F.col("text")).alias("words"))
-    # Items have every mask in every place, so documents may take turns.
-    turns = F.when(place % 2 == 0, seed("words", place, 0)).otherwise(seed("words", place, 1))
-    seeded = windows_of(texts, "words").select("doc_id", "words", "place", turns.alias("seed"))
+    seeded = windows_of(texts, "words").select("doc_id", "words", "place", every_mask("words").alias("seed"))
 
     def search(block: int) -> DataFrame:
         # A block holds about BLOCK_WINDOWS windows, so it is safe to broadcast.
