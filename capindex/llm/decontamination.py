@@ -2,17 +2,18 @@
 
 A mask selects some of the words in a window and ignores the others, so a window
 still matches when an ignored word was replaced. The hashes of the selected words
-are joined between benchmark items and documents. Around each match, the item and
-the document are then compared word by word, and a stretch counts as contaminated
-when enough of its words agree, replaced words included.
+are joined between benchmark items and documents. Each match lines the document up
+with the item. They are then compared word by word as far as both reach, and the best
+stretch counts as contaminated when enough of its words agree, replaced words included.
 
 Words are runs of letters and digits in lower case. Benchmark windows are
 broadcast in blocks of at most ``BLOCK_WINDOWS``, each searched in all documents,
 so a large benchmark needs more passes and never more memory.
 
-Results: one row per document and item with the best stretch. Items of fewer words
-than a mask spans can't match and give no rows; nor do null and empty texts. Rows
-that repeat a doc_id or item_id count as one document or item.
+Results: one row per document and item with the best stretch. A stretch is found if
+in some window all words of a mask agree. Items of fewer words than a mask spans can't
+match and give no rows; nor do null and empty texts. Rows that repeat a doc_id or
+item_id count as one document or item.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ from pyspark.sql import functions as F
 # Places of the words that each mask compares.
 MASKS = [(0, 1, 3, 4, 6, 9), (0, 2, 3, 5, 8, 9)]
 SPAN = 10
-AROUND = 8  # words compared on either side of a matching window
 BLOCK_WINDOWS = 200_000
 
 
@@ -40,10 +40,26 @@ def seed(words: str, place: Column, mask: int) -> Column:
     return F.xxhash64(F.lit(mask), *(F.get(words, place + at) for at in MASKS[mask]))
 
 
-def windows_of(df: DataFrame, words: str) -> DataFrame:
-    """One row per word that begins a full window, with its ``place``."""
+def seeded(df: DataFrame, words: str) -> DataFrame:
+    """One row per mask and word that begins a full window, with its ``place`` and
+    ``seed``."""
     places = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN))
-    return df.select("*", F.explode(places).alias("place"))
+    every_mask = F.array(*(seed(words, F.col("place"), mask) for mask in range(len(MASKS))))
+    return df.select("*", F.explode(places).alias("place")).select("*", F.explode(every_mask).alias("seed"))
+
+
+def stretches(equal: str, least_words: int, least_share: float) -> Column:
+    """The stretches that count, given the places of equal words in order: start,
+    compared and matched words. The longest ones begin and end with a run of equal
+    words, so only such are tried."""
+    at = lambda i: F.get(equal, i)
+    numbers = F.when(F.size(equal) >= least_words, F.sequence(F.lit(0), F.size(equal) - 1))
+    begins = F.filter(numbers, lambda i: (i == 0) | (at(i - 1) < at(i) - 1))
+    ends = F.filter(numbers, lambda i: (i == F.size(equal) - 1) | (at(i + 1) > at(i) + 1))
+    compared = lambda i, j: at(j) - at(i) + 1
+    counts = lambda i, j: (j - i + 1 >= least_words) & (j - i + 1 >= least_share * compared(i, j))
+    stretch = lambda i, j: F.struct(at(i).alias("start"), compared(i, j).alias("compared"), (j - i + 1).alias("matched"))
+    return F.flatten(F.transform(begins, lambda i: F.transform(F.filter(ends, lambda j: counts(i, j)), lambda j: stretch(i, j))))
 
 
 def benchmark_overlaps(
@@ -56,34 +72,32 @@ def benchmark_overlaps(
     ``least_share`` of those compared.
     """
     items = benchmark.select("item_id", words_of(F.col("text")).alias("item_words"))
-    place = F.col("place")
-    every_mask = lambda words: F.explode(F.array(*(seed(words, place, mask) for mask in range(len(MASKS)))))
-    windows = windows_of(items, "item_words").select(
-        "item_id", "item_words", place.alias("item_place"), every_mask("item_words").alias("seed")
-    )
+    windows = seeded(items, "item_words").withColumnRenamed("place", "item_place")
     blocks = max(1, -(-windows.count() // BLOCK_WINDOWS))
-    texts = docs.select(F.col("doc_id").cast("long"), words_of(F.col("text")).alias("words"))
-    seeded = windows_of(texts, "words").select("doc_id", "words", "place", every_mask("words").alias("seed"))
+    texts = seeded(docs.select(F.col("doc_id").cast("long"), words_of(F.col("text")).alias("words")), "words")
 
     def search(block: int) -> DataFrame:
         # A block holds about BLOCK_WINDOWS windows, so it is safe to broadcast.
         if blocks == 1:
-            return seeded.join(F.broadcast(windows), "seed")
+            return texts.join(F.broadcast(windows), "seed")
         part = F.pmod("seed", F.lit(blocks)) == block
-        return seeded.filter(part).join(F.broadcast(windows.filter(part)), "seed")
+        return texts.filter(part).join(F.broadcast(windows.filter(part)), "seed")
 
     hits = reduce(DataFrame.unionByName, map(search, range(blocks)))
+    # Windows that match one after the other line up alike, so the first one will do.
+    before = [
+        seed("words", F.col("place") - 1, mask) == seed("item_words", F.col("item_place") - 1, mask)
+        for mask in range(len(MASKS))
+    ]
+    follows = (F.col("place") > 0) & (F.col("item_place") > 0) & reduce(Column.__or__, before)
     shift = F.col("place") - F.col("item_place")
-    first = F.greatest(F.col("item_place") - AROUND, F.lit(0), -shift)
-    last = F.least(F.col("item_place") + SPAN + AROUND, F.size("item_words"), F.size("words") - shift) - 1
-    equal = F.filter(F.sequence(first, last), lambda i: F.get("words", i + shift) == F.get("item_words", i))
-    stretch = F.struct(
-        (first + shift).alias("word_start"), (last - first + 1).alias("compared"), F.size(equal).alias("matched")
-    )
-    # As a generated row the comparison stays behind the join. In the join's own
-    # condition it would keep the join out of compiled code.
-    found = hits.select("doc_id", "item_id", F.inline(F.array(stretch))).filter(
-        (F.col("matched") >= least_words) & (F.col("matched") >= least_share * F.col("compared"))
+    reach = F.sequence(F.greatest(F.lit(0), -shift), F.least(F.size("item_words"), F.size("words") - shift) - 1)
+    equal = F.filter(reach, lambda i: F.get("words", i + shift) == F.get("item_words", i))
+    # As generated rows the comparisons stay behind the join. In the join's own
+    # condition they would keep the join out of compiled code.
+    lined_up = hits.filter(~follows).select("doc_id", "item_id", shift.alias("shift"), F.explode(F.array(equal)).alias("equal"))
+    found = lined_up.select("doc_id", "item_id", "shift", F.inline(stretches("equal", least_words, least_share))).select(
+        "doc_id", "item_id", (F.col("start") + F.col("shift")).alias("word_start"), "compared", "matched"
     )
     best = F.max(F.struct("matched", (-F.col("compared")).alias("fewest"), (-F.col("word_start")).alias("first")))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select(
