@@ -38,6 +38,7 @@ CHAINS_PER_DOCUMENT = 2
 # Words below this probability add nothing to a document's sum: the small
 # probabilities of a long clean text would otherwise add up.
 LEAST_PROBABILITY = 0.2
+THRESHOLD = 0.3  # least score of a toxic document
 
 
 def features(word: str) -> list[str]:
@@ -221,8 +222,23 @@ def fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
+def without_toxic(df: DataFrame, model: ToxicityModel | None, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``df`` whose text scores below ``threshold``."""
+    if not model:
+        return df
+    shared = df.sparkSession.sparkContext.broadcast(model)
+
+    def keep(slices):
+        for part in slices:
+            chances = shared.value.probabilities([t or "" for t in part["text"].to_pylist()])
+            scores = shared.value.score(np.array([summed(c) for c in chances]))
+            yield part.filter(pa.array(scores < threshold))
+
+    return map_slices(df, keep, df.schema)
+
+
 def score_toxicity(
-    df: DataFrame, model: ToxicityModel | None, held_out: Column, threshold: float = 0.3
+    df: DataFrame, model: ToxicityModel | None, held_out: Column, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Per row of ``df``: doc_id, held_out, score, predicted, and the toxic words'
     places in the text as (start, end) in characters, end exclusive."""

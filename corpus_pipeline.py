@@ -2,8 +2,10 @@
 documents that hold benchmark passages, mixes the sources by weight, and writes the
 chosen documents' token ids.
 
-Each stage takes the documents its predecessor kept and, but for the last, returns
-documents with the same columns.
+Each stage takes the documents its predecessor kept, written and read again, and, but
+for the last, returns documents with the same columns. From the first stage to the mix
+they also carry a ``row_key``: ids may be missing or repeated, so rows are removed by
+this key.
 """
 
 from __future__ import annotations
@@ -17,31 +19,44 @@ from capindex.llm.jobs import tokenizer_file
 from capindex.llm.mixing import mix_sources
 from capindex.llm.texts import read_table, stored
 from capindex.llm.token_files import read_token_files, write_token_files
-from capindex.llm.toxicity import fit_toxicity, score_toxicity
+from capindex.llm.toxicity import fit_toxicity, without_toxic
 from capindex.session import work_dir
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a row_key; one that is new is stored, so that it stays the same."""
+    if "row_key" in docs.columns:
+        return docs
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the toxicity model, fitted to all labels, accepts."""
     model = fit_toxicity(docs, read_table(spark, tables_dir, "labels"))
-    rejected = score_toxicity(docs, model, F.lit(False)).filter("predicted = 1").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti")
+    return without_toxic(docs, model).withColumn("row_key", F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    copies = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    docs = keyed(docs)
+    groups = near_duplicates(docs.select(F.col("row_key").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("row_key"), "component_id").join(docs.select("row_key", "doc_id"), "row_key")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key"))
+    kept = members.groupBy("component_id").agg(smallest.alias("kept")).select("kept.row_key")
+    return docs.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents without a benchmark passage."""
-    found = benchmark_overlaps(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti")
+    docs = keyed(docs)
+    texts = docs.select(F.col("row_key").alias("doc_id"), "text")
+    found = benchmark_overlaps(texts, read_table(spark, tables_dir, "benchmark")).select(F.col("doc_id").alias("row_key"))
+    return docs.join(found, "row_key", "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the mix takes it. Empty documents drop out."""
+    docs = docs.drop("row_key")
     mixed, _ = mix_sources(docs, F.array("source"))
     repeated = mixed.filter("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(*docs.columns)
