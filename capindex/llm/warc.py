@@ -27,6 +27,9 @@ from capindex.llm.texts import stored
 
 MAGIC = "WARC/1.1\r\n"
 BLANK = "\r\n\r\n"
+# Spark's bitmaps have 4096 bytes.
+BITMAP_BITS = 4096 * 8
+MARK_GROUPS = 1024
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -38,6 +41,12 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", BASE32)
 
 
+def with_mark(rows: DataFrame, page_id: str, digest: str) -> DataFrame:
+    """Add each row's place in a set of bitmaps: the bitmap and the bit within it."""
+    place = F.pmod(F.xxhash64(page_id, digest), F.lit(MARK_GROUPS * BITMAP_BITS))
+    return rows.withColumns({"mark_group": F.floor(place / BITMAP_BITS), "mark_bit": place % BITMAP_BITS})
+
+
 def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     """One WARC record per row of ``pages`` (page_id, url, html), as text without
     the blank lines that end it. Payloads of at least ``least_bytes`` that are
@@ -59,9 +68,19 @@ def page_records(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     )
     revisits = known.filter(F.col("size") >= least_bytes).join(kept, "digest").filter(~F.col("page_id").eqNullSafe(F.col("refers_to")))
     revisits = revisits.select(F.col("page_id").alias("revisit_id"), F.col("digest").alias("revisit_digest"), "refers_to")
-    decided = rows.join(
+    # Few pages are revisits. A row whose mark isn't among theirs is none, so only
+    # the others' payloads are shuffled for the join.
+    rows, marks = with_mark(rows, "page_id", "digest"), with_mark(revisits, "revisit_id", "revisit_digest")
+    marks = marks.groupBy("mark_group").agg(F.expr("bitmap_construct_agg(mark_bit)").alias("marks"))
+    # At most MARK_GROUPS rows of 4 KB.
+    tested = rows.join(F.broadcast(marks), "mark_group", "left")
+    byte = F.conv(F.hex(F.substring("marks", (F.col("mark_bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(byte.bitwiseAND(F.expr("shiftleft(1, int(mark_bit % 8))")) != 0, F.lit(False))
+    tested = tested.withColumn("marked", marked).drop("marks", "mark_group", "mark_bit")
+    decided = tested.filter("marked").join(
         revisits, F.col("page_id").eqNullSafe(F.col("revisit_id")) & (F.col("digest") == F.col("revisit_digest")), "left"
     )
+    decided = tested.filter("not marked").unionByName(decided, allowMissingColumns=True)
     revisit = F.col("refers_to").isNotNull()
     urn = lambda page_id: F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "size", F.lit(BLANK))
@@ -129,6 +148,7 @@ def pieces_of(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_block_start").alias("part"),
             F.monotonically_increasing_id().alias("seq"),
             F.octet_length("value").cast("long").alias("length"),
+            F.sha1(F.col("value").cast("binary")).alias("content"),
             "value",
         )
     )
@@ -172,7 +192,10 @@ def reachable(links: DataFrame) -> DataFrame:
 
 def rejoined(pieces: DataFrame, found: DataFrame, cut: DataFrame) -> DataFrame:
     """Records whose payload holds the magic text, put together again from their
-    pieces. ``found`` has all pieces' places, ``cut`` the records' starts."""
+    pieces. ``found`` has all pieces' places, ``cut`` the records' starts.
+
+    The files are read a second time for the texts, found by the digest of their
+    content: where a scan splits the files changes with the cluster."""
     starts = found.join(cut.select("file", "at", F.col("at").alias("start"), F.col("next").alias("end")), ["file", "at"], "left")
     start = F.struct("start", "end")
     known = starts.withColumn("own", F.when(F.col("start").isNotNull(), start))
@@ -182,8 +205,9 @@ def rejoined(pieces: DataFrame, found: DataFrame, cut: DataFrame) -> DataFrame:
     within = Window.partitionBy("file", "part").orderBy("at")
     owner = F.coalesce(F.max("own").over(within), F.col("carried"))
     members = known.join(carried, ["file", "part"]).withColumn("owner", owner).filter("at < owner.end")
-    members = stored(members.select("file", "part", "seq", "at", "length", F.col("owner.start").alias("start")), "warc_pieces")
-    texts = pieces.drop("length").join(members, ["file", "part", "seq"])
+    members = stored(members.select("file", "at", "content", F.col("owner.start").alias("start")), "warc_pieces")
+    texts = pieces.select("content", "value").join(members.select("content").distinct(), "content", "left_semi")
+    texts = members.join(texts.dropDuplicates(["content"]), "content")
     ordered = F.array_sort(F.collect_list(F.struct("at", "value")))
     return describe(texts.groupBy("file", "start").agg(F.array_join(ordered.getField("value"), MAGIC).alias("value")))
 
@@ -194,7 +218,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     pieces = pieces_of(spark, path)
     # A record that no false candidate cuts is measured where it is read, so that
     # only numbers and digests are shuffled.
-    found = stored(with_offsets(describe(pieces).drop("value")), "warc_found")
+    found = stored(with_offsets(stored(describe(pieces).drop("value"), "warc_described")), "warc_found")
     links = found.filter("record_length is not null and at >= 0")
     real = reachable(links.select("file", "part", "at", (F.col("at") + F.col("record_length")).alias("next")))
     records = found.join(real, ["file", "at"])
