@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from capindex.llm.decontamination import benchmark_overlaps as find_overlaps
 from capindex.llm.jaccard import near_duplicates as join_near_duplicates
 from capindex.llm.language import fit_languages, predict_languages
+from capindex.llm.language_model import score_texts
+from capindex.llm.lexical_search import ranked_search
 from capindex.llm.mixing import mix_sources
 from capindex.llm.neighbours import nearest_neighbours
 from capindex.llm.secrets import labelled_samples, likelihood_ratios, secret_report
+from capindex.llm.spellings import spelling_variants as group_spellings
 from capindex.llm.texts import fold_of, read_table
 from capindex.llm.token_counts import token_counts
 from capindex.llm.token_files import read_token_files, write_token_files
@@ -92,3 +95,19 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold passages of benchmark items, replaced words included."""
     return find_overlaps(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their words."""
+    return ranked_search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=50)
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every repeated longer word of the documents with the word it is a variant of."""
+    return group_spellings(read_table(spark, tables_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of every document, learned from the folds that aren't held out."""
+    held_out = fold_of(F.col("doc_id"), 7) == HELD_OUT_FOLD
+    return score_texts(read_table(spark, tables_dir, "documents"), held_out)

@@ -24,9 +24,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def fold_of(doc_id: Column) -> Column:
-    """The hold-out fold of a row, 0 to 3, from the id's decimal text."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4, F.lit(0))
+def fold_of(doc_id: Column, folds: int = 4) -> Column:
+    """The hold-out fold of a row, counted from 0, from the id's decimal text."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds, F.lit(0))
 
 
 def byte_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
