@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from capindex import session
 from capindex.operators import audit, history, indexes, keys, stocks
-from capindex.plans import loads, maintenance, refresh
+from capindex.plans import loads, maintenance, refresh, restatement
 from capindex.sources import documents, pages, watchlist
 from capindex.sources.feed import bars_from_records as _bars_from_records
 from capindex.sources.store import TableStore
 from capindex.sources.tables import Tables, read_table
-from capindex.streaming import feed_upsert, incremental
+from capindex.streaming import feed_upsert, incremental, live_levels
 
 AS_OF = "2024-12-13"
 ENTRY_AS_OF = "2024-06-28"
@@ -286,6 +286,12 @@ def index_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).drop("month").select(*result.columns)
 
 
+def index_change_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points that each member added to or took from its index, by trading day."""
+    t = Tables(spark, tables_dir)
+    return history.index_change_attribution(t.stock_bars, t.stocks, t.memberships, t.stock_indexes, DIVISOR)
+
+
 def new_52_week_highs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.new_52_week_highs(Tables(spark, tables_dir).stock_bars, LOOKBACK)
 
@@ -370,6 +376,12 @@ def volume_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.volume_quantiles_approx(Tables(spark, tables_dir).stock_bars)
 
 
+def documents_as_of_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each quote document beside its stock's last stored close before the fetch."""
+    t = Tables(spark, tables_dir)
+    return audit.documents_as_of_close(t.quote_documents, t.stocks, t.stock_bars)
+
+
 def index_bar_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return audit.index_bar_drift(t.index_bars, t.stock_bars, t.stocks, t.memberships, t.stock_indexes)
@@ -438,6 +450,28 @@ def close_price_export(spark: SparkSession, tables_dir: str, day: str = AS_OF) -
     return closes
 
 
+# -- corrections, rebuilds and launches ------------------------------------------------------------
+
+
+def correction_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index days that later fetched quote histories change, with old and new values."""
+    store = _store(spark, tables_dir, "correction_restatement")
+    return restatement.restate_corrections(store, Tables(spark, tables_dir).quote_documents, DIVISOR)
+
+
+def history_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock history rebuilt from documents, feed and legacy export alone."""
+    t = Tables(spark, tables_dir)
+    store = _store(spark, tables_dir, "history_rebuild")
+    return restatement.rebuild_history(t.quote_documents, t.bar_records, t.legacy_observations, t.stocks, store)
+
+
+def watchlist_index_launch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new index from each watchlist; its bars for every trading day."""
+    store = _store(spark, tables_dir, "watchlist_index_launch")
+    return restatement.launch_watchlists(store, Tables(spark, tables_dir).watchlist_lines, DIVISOR, LOOKBACK)
+
+
 # -- maintenance --------------------------------------------------------------------------------
 
 
@@ -494,6 +528,33 @@ def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def replay_audit(spark: SparkSession, tables_dir: str, start: str = NEXT_DAY, end: str = REPLAY_END) -> DataFrame:
+    """What each day of a replay appended, refreshed and quarantined."""
+    t = Tables(spark, tables_dir)
+    store = _store(spark, tables_dir, "replay_audit")
+    return restatement.audited_replay(store, t.quote_documents, t.quote_pages, start, end, LOOKBACK, DIVISOR)
+
+
+def delisting_refresh(
+    spark: SparkSession, tables_dir: str, first_day: str = NEXT_DAY, next_day: str = "2024-12-17", market: str = "QMX"
+) -> DataFrame:
+    """Refresh a day, delete the stocks of a market with all that refers to them, and
+    refresh the next day; the indexes that then got a bar. What the delete removed from
+    each table is written to ``deleted_rows``."""
+    t = Tables(spark, tables_dir)
+    store = _store(spark, tables_dir, "delisting_refresh")
+    refresh.daily_refresh(store, t.quote_documents, t.quote_pages, first_day, LOOKBACK, DIVISOR)
+    stocks = t.stocks.where(F.col("market") == market).select("id")
+    store.write_table("deleted_rows", maintenance.cascade_delete(store, stocks, t.stock_indexes.select("id").limit(0)))
+    return refresh.daily_refresh(store, t.quote_documents, t.quote_pages, next_day, LOOKBACK, DIVISOR)
+
+
+def live_index_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed into index levels for the days after stored history."""
+    store = _store(spark, tables_dir, "live_index_levels")
+    return live_levels.run_live_levels(spark, store, tables_dir, file_glob="bar_records.parquet")
+
+
 def feed_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the feed into the latest-bar-per-key table; the final table."""
     root = session.work_dir(spark, "feed_stream_upsert")

@@ -13,11 +13,13 @@ from capindex.operators.indexes import member_pairs
 from capindex.operators.keys import (
     active_stocks,
     active_symbol_keys,
+    all_symbol_keys,
     feed_winners,
     latest_bar_per_entity_day,
     pick_max,
 )
 from capindex.operators.stocks import attach_shares_outstanding
+from capindex.sources.documents import dated_closes
 from capindex.sources.feed import bars_from_records, record_problem
 from capindex.sources.watchlist import watchlist_scan
 
@@ -379,9 +381,28 @@ def index_bar_drift(
     )
 
 
-def active_page_symbols(stocks: DataFrame) -> DataFrame:
-    return active_stocks(stocks).select("id", to_page_symbol("symbol").alias("page_symbol"))
-
-
-def feed_known_keys(stocks: DataFrame) -> DataFrame:
-    return active_symbol_keys(stocks)
+def documents_as_of_close(docs: DataFrame, stocks: DataFrame, stock_bars: DataFrame) -> DataFrame:
+    """Each quote document beside its stock's last stored close before the fetch date,
+    and the document's own close for that day.
+
+    Bars and documents of a stock are merged in date order in one pass, so the work
+    doesn't grow with bars times fetch dates. Documents travel as their dates and closes,
+    without the payload. Every document gives a row, repeats included."""
+    keyed = dated_closes(docs).join(all_symbol_keys(stocks), "marketsymbol", "left")
+    known = latest_bar_per_entity_day(stock_bars, "stock_id", ["close_price"])
+    bars = known.select("stock_id", F.col("observation_date").alias("day"), F.struct("observation_date", "close_price").alias("bar"))
+    fetched = keyed.withColumn("day", utc_date("fetched_at")).withColumn("is_document", F.lit(True))
+    # Of one date, documents come first: only earlier bars count.
+    order = Window.partitionBy("stock_id").orderBy("day", F.desc_nulls_last("is_document"))
+    merged = fetched.where("stock_id is not null").unionByName(bars, allowMissingColumns=True)
+    merged = merged.withColumn("last_bar", F.last("bar", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    every = merged.where("is_document").unionByName(fetched.where("stock_id is null"), allowMissingColumns=True)
+    same_day = F.filter("closes", lambda entry: entry["day"] == F.col("last_bar.observation_date"))
+    return every.select(
+        "marketsymbol",
+        "fetched_at",
+        "stock_id",
+        F.col("last_bar.observation_date").alias("stored_date"),
+        F.col("last_bar.close_price").alias("stored_close"),
+        F.get(same_day, 0)["close"].alias("document_close"),
+    )

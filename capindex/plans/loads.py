@@ -106,6 +106,17 @@ def document_bar_load(
     return new
 
 
+def history_winners(docs: DataFrame, stocks: DataFrame) -> DataFrame:
+    """One complete bar per stock and date from whole quote histories, keyed over all
+    stocks; the latest fetched document wins."""
+    complete = F.lit(True)
+    for c in VALUES:
+        complete = complete & F.col(c).isNotNull()
+    entries = quote_history_explode(docs).where(complete & F.col("observation_date").isNotNull())
+    keyed = entries.join(all_symbol_keys(stocks), "marketsymbol")
+    return pick_max(keyed, ["stock_id", "observation_date"], ["fetched_at", "close_price", "volume"], VALUES)
+
+
 def quote_history_import(
     docs: DataFrame, stocks: DataFrame, stock_bars: DataFrame, store: TableStore | None = None
 ) -> DataFrame:
@@ -117,13 +128,7 @@ def quote_history_import(
     them in that order and writes the documents holding no date map to
     ``quarantine/history_documents``.
     """
-    entries = quote_history_explode(docs)
-    complete = F.lit(True)
-    for c in VALUES:
-        complete = complete & F.col(c).isNotNull()
-    keyed = entries.where(complete & F.col("observation_date").isNotNull()).join(all_symbol_keys(stocks), "marketsymbol")
-    best = pick_max(keyed, ["stock_id", "observation_date"], ["fetched_at", "close_price", "volume"], VALUES)
-    new = not_yet_stored(best, stock_bars).select(*BAR_OUT).orderBy("observation_date", "stock_id")
+    new = not_yet_stored(history_winners(docs, stocks), stock_bars).select(*BAR_OUT).orderBy("observation_date", "stock_id")
     if store is not None:
         store.write_table("quarantine/history_documents", documents_without_history(docs))
         store.append_new("stock_bars", as_stored_bars(new), order_by=["observation_date", "stock_id"])

@@ -25,6 +25,7 @@ ENTRY_FIELDS = [
     ("5. volume", "volume"),
 ]
 ENTRY_SCHEMA = "struct<" + ",".join(f"`{name}`:string" for name, _ in ENTRY_FIELDS) + ">"
+END_MARK = "end of document"
 DATE_KEY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 BAR_VALUES = ["open_price", "high_price", "low_price", "close_price", "volume"]
 
@@ -42,11 +43,13 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     payload itself is a non-empty map whose every key is a date.
     """
     top = F.from_json("payload", "map<string,string>")
-    # In brackets, a text that goes on after its first value is no single value.
-    values = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    # With a mark behind it in an array, a text that is one whole value gives two
+    # elements, and the second is the mark.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(F.concat(F.lit("["), "payload", F.lit(f',"{END_MARK}"]')), "array<string>", strict)
     series_raw = F.try_element_at(F.col("top"), F.lit(SERIES_KEY))
     return (
-        docs.withColumn("valid_json", F.coalesce(F.size(values) == 1, F.lit(False)))
+        docs.withColumn("valid_json", F.coalesce((F.size(values) == 2) & (F.get(values, 1) == END_MARK), F.lit(False)))
         .withColumn("top", F.when(F.col("valid_json"), top))
         .withColumn(
             "series",
@@ -62,13 +65,10 @@ def parse_documents(docs: DataFrame) -> DataFrame:
     )
 
 
-def entry_values(entry_text: Column) -> list[Column]:
-    entry = F.from_json(entry_text, ENTRY_SCHEMA)
-    out = []
-    for name, col in ENTRY_FIELDS:
-        raw = entry.getField(name)
-        out.append((parse_volume(raw) if col == "volume" else parse_price(raw)).alias(col))
-    return out
+def entry_values(entry: Column) -> list[Column]:
+    """The five typed values of a parsed daily entry (a struct of ``ENTRY_SCHEMA``)."""
+    raw = [(entry.getField(name), col) for name, col in ENTRY_FIELDS]
+    return [(parse_volume(text) if col == "volume" else parse_price(text)).alias(col) for text, col in raw]
 
 
 def daily_quote_extract(docs: DataFrame, day: str | dt.date | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ def daily_quote_extract(docs: DataFrame, day: str | dt.date | None = None) -> Da
     parsed = parse_documents(docs).withColumn("observation_date", day_col)
     key = F.date_format("observation_date", "yyyy-MM-dd")
     parsed = parsed.withColumns(
-        {"entry": F.try_element_at(F.col("series"), key), "has_entry": F.map_contains_key("series", key)}
+        {"entry": F.from_json(F.try_element_at(F.col("series"), key), ENTRY_SCHEMA), "has_entry": F.map_contains_key("series", key)}
     ).select(
         "marketsymbol", "fetched_at", "observation_date", "valid_json", "series", "has_entry", *entry_values(F.col("entry"))
     )
@@ -125,7 +125,8 @@ def document_entries(docs: DataFrame, start: str | dt.date, end: str | dt.date |
         return ok & (d <= hi) if hi is not None else ok
 
     window = F.map_filter(F.col("series"), in_window)
-    typed = F.transform_values(window, lambda _k, v: F.struct(*entry_values(v)))
+    parsed = F.transform_values(window, lambda _k, v: F.from_json(v, ENTRY_SCHEMA))
+    typed = F.transform_values(parsed, lambda _k, v: F.struct(*entry_values(v)))
     return parse_documents(docs).select(
         "marketsymbol",
         "fetched_at",
@@ -196,7 +197,8 @@ def quote_history_explode(docs: DataFrame) -> DataFrame:
     or bad field is null and the row stays.
     """
     parsed = parse_documents(docs)
-    exploded = parsed.select("marketsymbol", "fetched_at", F.explode(_date_map()).alias("key", "entry"))
+    exploded = parsed.select("marketsymbol", "fetched_at", F.explode(_date_map()).alias("key", "text"))
+    exploded = exploded.withColumn("entry", F.from_json("text", ENTRY_SCHEMA))
     return exploded.select(
         "marketsymbol",
         "fetched_at",
@@ -251,3 +253,12 @@ def document_coverage(docs: DataFrame) -> DataFrame:
             "last_date",
         )
     )
+
+
+def dated_closes(docs: DataFrame) -> DataFrame:
+    """Per document: marketsymbol, fetched_at and ``closes``, the typed date and close of
+    each entry of its date map (null without one)."""
+    entries = F.map_entries(F.transform_values(_date_map(), lambda _k, v: F.from_json(v, ENTRY_SCHEMA)))
+    close = lambda entry: parse_price(entry["value"]["4. close"])
+    closes = F.transform(entries, lambda entry: F.struct(parse_day(entry["key"]).alias("day"), close(entry).alias("close")))
+    return parse_documents(docs).select("marketsymbol", "fetched_at", closes.alias("closes"))

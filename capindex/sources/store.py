@@ -16,6 +16,11 @@ Deleted stocks and indexes are remembered by id under ``<root>/deleted/<name>/``
 Every read of history or a snapshot leaves out their rows, so a later refresh,
 whatever version it starts from, cannot bring them back.
 
+Revised rows of history (``revise``) and whole compacted histories (``compact``) are
+versions too: readers take the latest complete one, so they see either the old or the
+new rows. A compacted version names the greatest id it holds. Later appends have greater
+ids, so readers know which appended rows it already contains.
+
 The base folder may be read-only; nothing is ever written there.
 """
 
@@ -104,12 +109,101 @@ class TableStore:
         return any(c.startswith("month=") for c in self._children(path))
 
     def history(self, name: str, dates: list | None = None) -> DataFrame:
-        """Base rows plus every committed append; only rows dated ``dates``
-        when they are given (the filter reaches the Parquet scans)."""
-        base = read_table(self.spark, self.base_dir, name)
+        """Base rows plus every committed append, revised rows in place of those
+        they replace; only rows dated ``dates`` when they are given (the filter
+        reaches the Parquet scans)."""
+        compacted, appended = self._compacted(name), self.appended(name, dates)
+        if compacted:
+            path, top, _ = compacted
+            base = self.spark.read.schema(TABLES[name]).parquet(path).select(*TABLES[name].names)
+            appended = appended.where(F.col("id") > top)
+        else:
+            base = read_table(self.spark, self.base_dir, name)
         if dates is not None:
             base = base.where(F.col("observation_date").isin(list(dates)))
-        return self._without_deleted(name, base.unionByName(self.appended(name, dates)))
+        rows = base.unionByName(appended)
+        revised = self._revisions(name)
+        if revised is not None:
+            rows = rows.join(revised.select(*HISTORY_KEYS[name]), HISTORY_KEYS[name], "left_anti").unionByName(
+                revised if dates is None else revised.where(F.col("observation_date").isin(list(dates)))
+            )
+        return self._without_deleted(name, rows)
+
+    # -- versioned folders -------------------------------------------------------
+    def _latest(self, folder: str) -> str | None:
+        """The latest complete version in a folder of numbered versions."""
+        path = f"{self.root}/{folder}"
+        done = [v for v in self._children(path) if v.startswith("v=") and self._exists(f"{path}/{v}/_SUCCESS")]
+        return max(done, default=None)
+
+    def _next(self, folder: str) -> str:
+        latest = self._latest(folder)
+        return f"v={int(latest[2:10]) + 1 if latest else 1:08d}"
+
+    def write_version(self, name: str, df: DataFrame) -> None:
+        """Write ``df`` as the next version of a table that readers see whole."""
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}/{self._next(name)}")
+
+    def read_version(self, name: str, schema: str) -> DataFrame:
+        """The latest version of such a table; no rows if there is none."""
+        latest = self._latest(name)
+        if latest is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/{latest}")
+
+    def count(self, path_name: str) -> int:
+        """Rows of a table written under the store's root, 0 if there is none."""
+        path = f"{self.root}/{path_name}"
+        return self.spark.read.parquet(path).count() if self._exists(f"{path}/_SUCCESS") else 0
+
+    # -- revised and compacted history ---------------------------------------------
+    def _compacted(self, name: str) -> tuple[str, int, str] | None:
+        """Path of the compacted history, the greatest id it holds and the version of
+        the revisions in it."""
+        latest = self._latest(f"compacted/{name}")
+        if latest is None:
+            return None
+        _, top, revision = latest.split("_")
+        return f"{self.root}/compacted/{name}/{latest}", int(top[4:]), revision[4:]
+
+    def _revisions(self, name: str) -> DataFrame | None:
+        """Revised rows that aren't yet part of the compacted history."""
+        latest, compacted = self._latest(f"revised/{name}"), self._compacted(name)
+        if latest is None or compacted and compacted[2] == latest[2:]:
+            return None
+        return self.spark.read.schema(TABLES[name]).parquet(f"{self.root}/revised/{name}/{latest}")
+
+    def revise(self, name: str, rows: DataFrame) -> None:
+        """Put ``rows``, one per natural key, in place of all stored rows of their keys.
+        They get new ids above every stored one."""
+        keys = HISTORY_KEYS[name]
+        top_id = self._top_id(name, self.history(name))
+        new = rows.withColumn("id", top_id + 1 + F.monotonically_increasing_id()).select(*TABLES[name].names)
+        earlier = self._revisions(name)
+        if earlier is not None:
+            new = new.unionByName(earlier.join(rows.select(*keys), keys, "left_anti"))
+        self.write_version(f"revised/{name}", new)
+
+    def compact(self, name: str) -> DataFrame:
+        """Fold appended and revised rows into one history by month, with few files per
+        month and without pure copies: dated rows equal in all but their id, of which
+        the one with the highest id stays. Returns the history read back.
+
+        A run that stops midway leaves no complete version, so the old one stays in
+        use. Without new rows or copies nothing is written."""
+        columns = [c for c in TABLES[name].names if c != "id"]
+        rows = self.history(name)
+        dated = rows.where(F.col("observation_date").isNotNull()).groupBy(*columns).agg(F.max("id").alias("id"))
+        kept = dated.select(*TABLES[name].names).unionByName(rows.where(F.col("observation_date").isNull()))
+        top = rows.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        compacted, revised = self._compacted(name), self._latest(f"revised/{name}")
+        if compacted and compacted[1] == top and self._revisions(name) is None:
+            return rows
+        version = f"{self._next(f'compacted/{name}')}_top={top}_rev={revised[2:] if revised else ''}"
+        # Spark sizes the partitions by what each month holds.
+        months = kept.withColumn("month", month_of("observation_date")).hint("rebalance", "month")
+        months.write.mode("overwrite").partitionBy("month").parquet(f"{self.root}/compacted/{name}/{version}")
+        return self.history(name)
 
     def _top_id(self, name: str, extra: DataFrame) -> int:
         """The greatest stored id: that of the base table, read once per
@@ -117,6 +211,9 @@ class TableStore:
         if name not in self._base_top:
             base = read_table(self.spark, self.base_dir, name, ["id"])
             self._base_top[name] = base.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        revised = self._revisions(name)
+        if revised is not None:
+            extra = extra.unionByName(revised)
         written = extra.agg(F.max("id")).first()[0]
         return max(self._base_top[name], written or 0)
 
@@ -199,6 +296,10 @@ class TableStore:
                 tags.append(child[2:])
         return sorted(tags)
 
+    def latest_tag(self, name: str) -> str:
+        """The tag of the latest version, or one before every day."""
+        return max(self.versions(name), default="0000")
+
     def snapshot(self, name: str, before: str | None = None) -> DataFrame:
         """The latest complete version (older than ``before`` when given),
         or the base table when there is none."""
