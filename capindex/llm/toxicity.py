@@ -34,7 +34,6 @@ WORD = re.compile(r"\w+")
 CHAIN = 64
 WEIGHTS = 1 << 18
 REMEMBERED_WORDS = 500_000
-CHAINS_PER_DOCUMENT = 2
 # Words below this probability add nothing to a document's sum: the small
 # probabilities of a long clean text would otherwise add up.
 LEAST_PROBABILITY = 0.2
@@ -177,11 +176,23 @@ def toxic_features(sample: DataFrame, least_contexts: int = 8, least_ratio: floa
     return {r["feature"] for r in kept.select("feature").collect()}
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 2500) -> ToxicityModel | None:
+def by_hash(chains: list[list[str]]) -> list[list[str]]:
+    """Chains in an order that doesn't depend on their place in the document."""
+    return sorted(chains, key=lambda chain: crc32(" ".join(chain).encode("utf-8", "surrogatepass")))
+
+
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 2500, chains_per_label: int = 1
+) -> ToxicityModel | None:
     """Fit on about ``sample_rows`` labelled documents, half of them toxic where
-    there are enough. ``labels`` holds doc_id and toxic (0 or 1)."""
-    known = labels.filter("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    chosen = stratified_sample(known, "toxic", sample_rows).dropDuplicates(["doc_id"])
+    there are enough. ``labels`` holds doc_id and toxic (0 or 1); a document with
+    both labels counts as toxic.
+
+    Which words are toxic is learned from the whole texts. The field trains on
+    ``chains_per_label`` chains with toxic words and as many of all chains of each
+    document, drawn by a hash from its whole text."""
+    known = labels.filter("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    chosen = stratified_sample(known, "toxic", sample_rows)
     # The sample's size is bounded, so it is small enough to broadcast.
     sample = docs.filter("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     toxic = toxic_features(sample)
@@ -195,7 +206,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 2500) ->
                 words = WORD.findall(text.lower())
                 chains = [words[i : i + CHAIN] for i in range(0, len(words), CHAIN)]
                 marked = [c for c in chains if any(not toxic.isdisjoint(features(w)) for w in c)]
-                rows += [*marked[: CHAINS_PER_DOCUMENT // 2], *chains[: CHAINS_PER_DOCUMENT // 2]]
+                rows += [*by_hash(marked)[:chains_per_label], *by_hash(chains)[:chains_per_label]]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.string()))], ["words"])
 
     chains = sorted(r["words"] for r in map_slices(sample, cut, "words array<string>").collect())

@@ -20,7 +20,10 @@ def test_filters_work_without_usable_ids(spark):
     rows += [(7, clean[3]), (7, clean[4]), (7, toxic())]
     rows += [(100 + i, toxic() if i % 2 else " ".join(words(60))) for i in range(200)]
     path = work_dir(spark, "test")
-    docs = spark.createDataFrame([(i, text, "a") for i, text in rows], "doc_id long, text string, source string")
+    # Names that the stages use themselves.
+    clashing = ["row_key", "copy", "copies", "mix_size", "full", "before", "kept", "component_id"]
+    schema = "doc_id long, text string, source string, " + ", ".join(f"`{c}` string" for c in clashing)
+    docs = spark.createDataFrame([(i, text, "a", *clashing) for i, text in rows], schema)
     docs.write.parquet(f"{path}/documents.parquet")
     spark.createDataFrame([(100 + i, i % 2) for i in range(200)], "doc_id long, toxic int").write.parquet(f"{path}/labels.parquet")
     spark.createDataFrame([(1, " ".join(item))], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
@@ -30,4 +33,6 @@ def test_filters_work_without_usable_ids(spark):
     texts = [r.text for r in kept.filter("doc_id is null or doc_id = 7").collect()]
     assert len(texts) == 6 and set(clean) < set(texts) and set(texts) - set(clean) < set(near)
     assert kept.filter("doc_id >= 100").count() == 100
-    assert corpus_pipeline.mix(spark, kept, path).columns == docs.columns
+    mixed = corpus_pipeline.mix(spark, kept, path)
+    assert mixed.columns == docs.columns
+    assert {tuple(r)[3:] for r in mixed.collect()} == {tuple(clashing)}
