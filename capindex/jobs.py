@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capindex import session
-from capindex.operators import audit, history, indexes, keys, stocks
-from capindex.plans import loads, maintenance, refresh, restatement
+from capindex.operators import audit, history, in_force, indexes, keys, reports, revisions, stocks
+from capindex.plans import loads, maintenance, refresh, relisting, restatement
 from capindex.sources import documents, pages, watchlist
 from capindex.sources.feed import bars_from_records as _bars_from_records
 from capindex.sources.store import TableStore
@@ -382,6 +382,24 @@ def documents_as_of_close(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.documents_as_of_close(t.quote_documents, t.stocks, t.stock_bars)
 
 
+def index_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each index's day: its move, how its members traded and who moved it most."""
+    t = Tables(spark, tables_dir)
+    return reports.index_daily_report(t.stock_bars, t.stocks, t.memberships, t.stock_indexes, DIVISOR, LOOKBACK)
+
+
+def index_history_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Index history with the members and share counts of each day."""
+    t = Tables(spark, tables_dir)
+    return in_force.index_history_in_force(t.membership_periods, t.share_counts, t.stock_bars, t.stock_indexes, DIVISOR)
+
+
+def index_level_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each day's polls changed in the index levels known so far."""
+    t = Tables(spark, tables_dir)
+    return revisions.index_level_revisions(t.bar_records, t.stocks, t.stock_bars, t.memberships, t.stock_indexes, DIVISOR)
+
+
 def index_bar_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return audit.index_bar_drift(t.index_bars, t.stock_bars, t.stocks, t.memberships, t.stock_indexes)
@@ -472,6 +490,11 @@ def watchlist_index_launch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restatement.launch_watchlists(store, Tables(spark, tables_dir).watchlist_lines, DIVISOR, LOOKBACK)
 
 
+def relisting_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge stocks stored twice under one market symbol; the bars they then have."""
+    return relisting.merge_relistings(_store(spark, tables_dir, "relisting_merge"))
+
+
 # -- maintenance --------------------------------------------------------------------------------
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from capindex.sources.feed import bars_from_records
 
 BAR_VALUES = ["open_price", "high_price", "low_price", "close_price", "volume"]
+# Of several records for one symbol and day, the greatest in this order counts.
+RECORD_ORDER = ["received_at", "close_price", "volume", "open_price", "high_price", "low_price"]
 
 
 def pick_max(df: DataFrame, keys: list[str], order: list[str], carry: list[str]) -> DataFrame:
@@ -61,8 +63,7 @@ def latest_per_key(records: DataFrame) -> DataFrame:
     open, high and low. Exact repeats collapse into one.
     """
     typed = bars_from_records(records).where(F.col("valid"))
-    order = ["received_at", "close_price", "volume", "open_price", "high_price", "low_price"]
-    best = pick_max(typed, ["marketsymbol", "observation_date"], order, order)
+    best = pick_max(typed, ["marketsymbol", "observation_date"], RECORD_ORDER, RECORD_ORDER)
     return best.select(
         "marketsymbol",
         "observation_date",

@@ -467,3 +467,68 @@ SELECT stock_id, observation_date AS after_date, next_date AS before_date,
        CAST(next_no - day_no - 1 AS INTEGER) AS missing_days
 FROM n WHERE next_no - day_no > 1
 """
+
+# What each bar did, judged bar by bar, and the greatest moves by sorted lists.
+INDEX_DAILY_REPORT_SQL = f"""
+WITH b AS {dedup_bars("AND close_price IS NOT NULL AND high_price IS NOT NULL AND low_price IS NOT NULL")},
+p AS (
+  SELECT b.*, {points_sql(cap_sql('b.close_price', 's.shares_outstanding'))} AS pts
+  FROM b JOIN stocks s ON s.id = b.stock_id WHERE NOT s.inactive AND s.shares_outstanding IS NOT NULL
+),
+t AS (
+  SELECT *, sign(close_price - lag(close_price) OVER o) AS direction, pts - coalesce(lag(pts) OVER o, 0) AS moved,
+    NOT EXISTS (FROM b x WHERE x.stock_id = p.stock_id AND x.observation_date BETWEEN p.observation_date - 362 AND p.observation_date - 1
+                AND x.high_price >= p.high_price) AS new_high,
+    NOT EXISTS (FROM b x WHERE x.stock_id = p.stock_id AND x.observation_date BETWEEN p.observation_date - 362 AND p.observation_date - 1
+                AND x.low_price <= p.low_price) AS new_low
+  FROM p WINDOW o AS (PARTITION BY stock_id ORDER BY observation_date)
+),
+m AS (SELECT DISTINCT index_id, stock_id FROM memberships),
+h AS ({INDEX_HISTORY_SQL})
+SELECT h.index_id, h.observation_date, any_value(h.close_value) AS close_value, any_value(h.change_value) AS change_value,
+  count(*) FILTER (direction > 0) AS advancers, count(*) FILTER (direction < 0) AS decliners,
+  count(*) FILTER (direction = 0) AS unchanged, count(*) FILTER (new_high) AS new_highs, count(*) FILTER (new_low) AS new_lows,
+  coalesce(sum(volume), 0) AS volume,
+  (list(x.stock_id ORDER BY moved DESC, x.stock_id) FILTER (moved > 0 AND h.change_value IS NOT NULL))[1] AS top_stock_id,
+  (list(x.stock_id ORDER BY moved, x.stock_id) FILTER (moved < 0 AND h.change_value IS NOT NULL))[1] AS bottom_stock_id
+FROM h LEFT JOIN (SELECT m.index_id, t.* FROM m JOIN t USING (stock_id)) x
+  ON x.index_id = h.index_id AND x.observation_date = h.observation_date
+GROUP BY h.index_id, h.observation_date
+"""
+
+# Every member on every day it was one, with its latest bar and share count by as-of joins.
+INDEX_HISTORY_IN_FORCE_SQL = f"""
+WITH days AS (SELECT DISTINCT observation_date AS d FROM stock_bars WHERE observation_date IS NOT NULL),
+b AS {dedup_bars("AND close_price IS NOT NULL AND high_price IS NOT NULL AND low_price IS NOT NULL")},
+counts AS (
+  SELECT stock_id, effective_date, arg_max(shares_outstanding, id) AS shares
+  FROM share_counts WHERE shares_outstanding IS NOT NULL GROUP BY stock_id, effective_date
+),
+members AS (
+  SELECT DISTINCT p.index_id, p.stock_id, days.d
+  FROM membership_periods p JOIN stock_indexes i ON i.id = p.index_id AND NOT i.inactive
+  JOIN days ON days.d >= p.valid_from AND (p.valid_to IS NULL OR days.d < p.valid_to)
+),
+priced AS (
+  SELECT m.*, b.close_price, b.high_price, b.low_price
+  FROM members m ASOF JOIN b ON b.stock_id = m.stock_id AND b.observation_date <= m.d
+),
+valued AS (SELECT p.*, c.shares FROM priced p ASOF JOIN counts c ON c.stock_id = p.stock_id AND c.effective_date <= p.d),
+index_rows AS (SELECT index_id, d, lag(d) OVER (PARTITION BY index_id ORDER BY d) AS before FROM (SELECT DISTINCT index_id, d FROM valued)),
+dated AS (SELECT v.*, coalesce(r.before, DATE '0001-01-01') AS before FROM valued v JOIN index_rows r ON r.index_id = v.index_id AND r.d = v.d),
+compared AS (
+  SELECT v.*, coalesce(b.close_price, v.close_price) AS old_close
+  FROM dated v ASOF LEFT JOIN b ON b.stock_id = v.stock_id AND b.observation_date <= v.before
+),
+sums AS (
+  SELECT index_id, d AS observation_date, sum({points_sql(cap_sql('close_price', 'shares'))}) AS c,
+    sum({points_sql(cap_sql('high_price', 'shares'))}) AS h, sum({points_sql(cap_sql('low_price', 'shares'))}) AS l,
+    sum({points_sql(cap_sql('old_close', 'shares'))}) AS old
+  FROM compared GROUP BY index_id, d
+)
+SELECT index_id, observation_date, CAST(lag(c) OVER o AS DECIMAL(20,2)) AS open_value, CAST(h AS DECIMAL(20,2)) AS high_value,
+  CAST(l AS DECIMAL(20,2)) AS low_value, CAST(c AS DECIMAL(20,2)) AS close_value,
+  CAST(old - lag(c) OVER o AS DECIMAL(20,2)) AS composition_change,
+  CAST(CASE WHEN lag(c) OVER o IS NOT NULL THEN c - old END AS DECIMAL(20,2)) AS price_change
+FROM sums WINDOW o AS (PARTITION BY index_id ORDER BY observation_date)
+"""

@@ -150,6 +150,22 @@ LEGACY_OBSERVATIONS = _fields(
     ("stock_id_id", T.LongType()),
 )
 
+# Dated index members: from ``valid_from`` until the day before ``valid_to``.
+MEMBERSHIP_PERIODS = _fields(
+    ("id", T.LongType()),
+    ("index_id", T.LongType()),
+    ("stock_id", T.LongType()),
+    ("valid_from", T.DateType()),
+    ("valid_to", T.DateType()),
+)
+
+SHARE_COUNTS = _fields(
+    ("id", T.LongType()),
+    ("stock_id", T.LongType()),
+    ("effective_date", T.DateType()),
+    ("shares_outstanding", T.LongType()),
+)
+
 TABLES: dict[str, T.StructType] = {
     "stocks": STOCKS,
     "stock_indexes": STOCK_INDEXES,
@@ -161,6 +177,8 @@ TABLES: dict[str, T.StructType] = {
     "quote_pages": QUOTE_PAGES,
     "watchlist_lines": WATCHLIST_LINES,
     "legacy_observations": LEGACY_OBSERVATIONS,
+    "membership_periods": MEMBERSHIP_PERIODS,
+    "share_counts": SHARE_COUNTS,
 }
 
 STOCK_BAR_COLUMNS = [f.name for f in STOCK_BARS.fields]

@@ -156,6 +156,28 @@ class TableStore:
         path = f"{self.root}/{path_name}"
         return self.spark.read.parquet(path).count() if self._exists(f"{path}/_SUCCESS") else 0
 
+    # -- whole new table sets ------------------------------------------------------
+    def current(self) -> TableStore:
+        """The store over the latest complete table set, or this one if there is none."""
+        latest = self._latest("table_sets")
+        if latest is None:
+            return self
+        path = f"{self.root}/table_sets/{latest}"
+        return TableStore(self.spark, path, f"{path}/changes").current()
+
+    def replace_tables(self, changed: dict[str, DataFrame]) -> TableStore:
+        """Write a new set of all stored tables, ``changed`` ones in place of their own,
+        and return the store over it. The set counts once its last file, the mark, is
+        there, so readers of ``current`` see all old tables or all new ones."""
+        path = f"{self.root}/table_sets/{self._next('table_sets')}"
+        for name in OWNERS:
+            read = self.history_with_days if name in HISTORY_KEYS else self.snapshot
+            rows = changed[name] if name in changed else read(name)
+            rows.select(*TABLES[name].names).write.mode("overwrite").parquet(f"{path}/{name}.parquet")
+        fs, mark = self._fs(f"{path}/_SUCCESS")
+        fs.create(mark).close()
+        return self.current()
+
     # -- revised and compacted history ---------------------------------------------
     def _compacted(self, name: str) -> tuple[str, int, str] | None:
         """Path of the compacted history, the greatest id it holds and the version of

@@ -20,6 +20,8 @@ TABLE_NAMES = [
     "quote_pages",
     "watchlist_lines",
     "legacy_observations",
+    "membership_periods",
+    "share_counts",
 ]
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from capindex.operators import audit
 from capindex.operators.history import index_change_attribution, index_history
 from capindex.operators.keys import feed_winners
-from capindex.plans import restatement
+from capindex.operators.revisions import index_level_revisions
+from capindex.plans import relisting, restatement
 from capindex.plans.loads import as_stored_bars
 from capindex.session import work_dir
 from capindex.sources.documents import daily_quote_extract, quote_history_explode
@@ -203,3 +204,56 @@ def test_each_unusable_document_counts_once_in_a_replay(spark):
         assert appended == store.day_rows("stock_bars", day).count() and refreshed <= appended
         assert indexes == store.day_rows("index_bars", day).count()
     assert run() == audited
+
+
+def test_revisions_lead_to_the_levels_known_on_each_date(tables):
+    t = tables
+    last_day = t.stock_bars.agg(F.max("observation_date")).first()[0]
+    found = rows(index_level_revisions(t.bar_records, t.stocks, t.stock_bars, t.memberships, t.stock_indexes))
+    assert found and len({r[:3] for r in found}) == len(found)
+    dates = sorted({r[2] for r in found})
+    for date in {dates[0], dates[len(dates) // 2], dates[-1]}:
+        known = t.bar_records.where(F.to_date("received_at") <= F.lit(date))
+        live = feed_winners(known, t.stocks).where(F.col("observation_date") > F.lit(last_day))
+        history = index_history(t.stock_bars.unionByName(as_stored_bars(live)), t.stocks, t.memberships, t.stock_indexes)
+        want = rows(history.where(F.col("observation_date") > F.lit(last_day)), "index_id", "observation_date", "close_value", "high_value", "low_value")
+        latest = {r[:2]: r[3:6] for r in sorted(found, key=lambda r: r[2]) if r[2] <= date}
+        assert sorted((k + v for k, v in latest.items()), key=repr) == want
+    # Every row changes something, and names the close of the row before it.
+    before = {}
+    for r in sorted(found, key=lambda r: r[2]):
+        assert before.get(r[:2], (None,))[0] == r[6] and before.get(r[:2]) != r[3:6]
+        before[r[:2]] = r[3:6]
+
+
+def test_relisted_stocks_become_one(tables):
+    t, store = tables, new_store(tables)
+    # Relistings made up for the test: stocks 0 to 2 share a symbol, as do 3 to 5, and so on.
+    symbol = F.when(F.col("id") < 18, F.floor(F.col("id") / 3).cast("string")).otherwise(F.col("marketsymbol"))
+    relisted = store.replace_tables({"stocks": t.stocks.withColumn("marketsymbol", symbol)})
+    kept = {}
+    for r in relisted.snapshot("stocks").collect():
+        kept.setdefault(r.marketsymbol, []).append(r.id)
+    kept = {i: max(ids) for ids in kept.values() if len(ids) > 1 for i in ids}
+    best, undated = {}, []
+    for r in t.stock_bars.where(F.col("stock_id").isin(list(kept))).orderBy("stock_id", "id").collect():
+        row = (r.id, kept[r.stock_id], r.stock_id, r.observation_date, r.open_price, r.high_price, r.low_price, r.close_price, r.volume)
+        if r.observation_date is None:
+            undated.append(row)
+        else:
+            best[row[1], row[3]] = row
+    want = sorted((tuple(map(norm, r)) for r in [*best.values(), *undated]), key=repr)
+    assert kept and rows(relisting.merge_relistings(store)) == want
+    new, gone = store.current(), {i for i, k in kept.items() if i != k}
+    assert {r.id for r in new.snapshot("stocks").collect()} == {r.id for r in t.stocks.collect()} - gone
+    pairs = lambda df: {(r.index_id, kept.get(r.stock_id, r.stock_id)) for r in df.collect()}
+    merged = [(r.index_id, r.stock_id) for r in new.snapshot("memberships").collect()]
+    assert set(merged) == pairs(t.memberships)
+    assert len([p for p in merged if p[1] in kept]) == len({p for p in merged if p[1] in kept})
+    others = t.stock_bars.where(~F.col("stock_id").isin(list(kept)))
+    assert new.history("stock_bars").count() == len(want) + others.count()
+    assert rows(new.history("index_bars")) == rows(t.index_bars)
+    assert relisting.merge_relistings(store).isEmpty() and store.current().root == new.root
+    # A set without its mark was never finished and isn't read.
+    t.stocks.limit(1).write.parquet(f"{new.root}/table_sets/v=00000001/stocks.parquet")
+    assert store.current().root == new.root

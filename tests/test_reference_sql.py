@@ -34,6 +34,8 @@ CHECKED = [
     "stock_history_backfill",
     "new_52_week_highs",
     "index_history",
+    "index_daily_report",
+    "index_history_in_force",
     "index_bar_drift",
     "trading_days",
     "duplicate_bar_audit",
