@@ -396,6 +396,7 @@ def index_history_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_level_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each day's polls changed in the index levels known so far."""
+    session.checkpoint_root(spark)
     t = Tables(spark, tables_dir)
     return revisions.index_level_revisions(t.bar_records, t.stocks, t.stock_bars, t.memberships, t.stock_indexes, DIVISOR)
 

@@ -42,9 +42,10 @@ def index_level_revisions(
 
     A stock restates its live days on each date that brought it a record, so rows grow
     with the live days, which are few, and not with stored history. The calendars of live
-    days and arrival dates are the only rows that reach the driver.
+    days and arrival dates are the only rows that reach the driver. The feed is read once;
+    its reduced bars are kept in the session's checkpoint folder.
     """
-    versions = live_bar_versions(records, stocks, stock_bars)
+    versions = live_bar_versions(records, stocks, stock_bars).checkpoint()
     first_known = versions.groupBy("observation_date").agg(F.min("known_on").alias("first"), F.max("known_on").alias("last")).collect()
     if not first_known:
         return records.sparkSession.createDataFrame([], REVISION_SCHEMA)
