@@ -3,8 +3,10 @@
 Every vector is represented by the order of its nearest pivots. Vectors are dealt
 evenly into shards of bounded size. In each shard they are posted in inverted
 files, one per pivot, with the pivot's rank in their order. A query reads the files
-of its own nearest pivots and adds up footrule distances between the two orders.
-The best share of the shard is then ranked by the exact inner product.
+of its own nearest pivots and adds up footrule distances between the two orders. They
+tell directions apart but not lengths, so a vector's nearness above the shard's average
+is multiplied by its length. The best share of the shard is then ranked by the exact
+inner product.
 
 The pivots are a fixed number of rows that lie apart, chosen from a sample by a
 hash of their id. Pivots close to each other would order all vectors alike, and a
@@ -42,6 +44,12 @@ def matrix(table: pa.Table) -> np.ndarray:
     return flat.astype("f8").reshape(table.num_rows, -1)
 
 
+def vector_lengths(vectors: np.ndarray) -> np.ndarray:
+    # Scaled by the largest component first, so that no square overflows.
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    return largest[:, 0] * np.linalg.norm(vectors / largest, axis=1)
+
+
 def spread_pivots(sample: np.ndarray) -> np.ndarray:
     """Up to ``PIVOTS`` rows of ``sample`` that lie apart, early rows first."""
     # Scaled by the largest component first, so that no square overflows.
@@ -70,6 +78,8 @@ class InvertedFiles:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray):
         by_id = np.argsort(ids, kind="stable")
         self.ids, self.vectors, self.pivots = ids[by_id], vectors[by_id], pivots
+        self.lengths = vector_lengths(self.vectors)
+        self.lengths /= self.lengths.max()
         ranks = pivot_ranks(self.vectors, pivots)
         self.posted = [np.flatnonzero(ranks[:, p] < ORDER_LENGTH) for p in range(len(pivots))]
         self.ranks = [ranks[rows, p] for p, rows in enumerate(self.posted)]
@@ -81,10 +91,12 @@ class InvertedFiles:
         shared = np.zeros(len(self.ids), "i8")
         for pivot in np.flatnonzero(ranks < ORDER_LENGTH):
             shared[self.posted[pivot]] += ORDER_LENGTH - np.maximum(self.ranks[pivot], ranks[pivot])
-        # Equal distances go to the smaller id, so that copies are not cut at random.
-        keys = shared * len(shared) - np.arange(len(shared))
-        kept = min(len(keys), max(4 * k + 1, RERANKED_LEAST, ceil(RERANKED_SHARE * len(keys))))
-        best = np.argpartition(-keys, kept - 1)[:kept]
+        promise = (shared - shared.mean()) * self.lengths
+        kept = min(len(promise), max(4 * k + 1, RERANKED_LEAST, ceil(RERANKED_SHARE * len(promise))))
+        least = np.partition(promise, -kept)[-kept]
+        above = np.flatnonzero(promise > least)
+        # Equal ones go to the smaller id, so that copies are not cut at random.
+        best = np.concatenate([above, np.flatnonzero(promise == least)[: kept - len(above)]])
         best = best[self.ids[best] != query_id]
         # Summed row by row: equal vectors get equal scores.
         scores = (self.vectors[best] * query).sum(axis=1)
