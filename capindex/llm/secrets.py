@@ -6,8 +6,8 @@ one of random strings and one of ordinary identifiers: a string is reported when
 its log-likelihood ratio per character speaks for the random model.
 
 The models learn from labelled samples: values that the patterns found are random
-strings, words of the same corpus are ordinary ones. Their tables have a fixed
-size. Everything runs in Spark's own expressions.
+strings, all other long words, names and numbers of the same corpus are ordinary ones.
+Their tables have a fixed size. Everything runs in Spark's own expressions.
 
 Results: positions count code points, ends are exclusive. A null text counts as
 empty and has no spans. Repeated rows are each scanned. Strings that a pattern
@@ -31,7 +31,7 @@ KINDS = [*(kind for kind, _ in PATTERNS), "random"]
 
 # Strings that the models judge: long runs of characters that keys are made of.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"
-ORDINARY = r"(?<![\p{L}\p{N}])[A-Za-z][A-Za-z_-]{7,}"
+ORDINARY = r"(?<![\p{L}\p{N}])[A-Za-z0-9][A-Za-z0-9_-]{7,}"
 ALPHABET = 128  # ASCII
 
 
@@ -73,31 +73,37 @@ def base_spans(text: Column) -> Column:
 
 
 def pair_counts(values: DataFrame) -> DataFrame:
-    """How often each character follows another in the column ``value``."""
+    """How often each character follows another in the column ``value``, each value
+    counting ``weight`` times."""
     pairs = F.transform(
         F.sequence(F.lit(1), F.length("value") - 1),
         lambda i: F.ascii(F.substring("value", i, F.lit(1))) * ALPHABET + F.ascii(F.substring("value", i + 1, F.lit(1))),
     )
     return (
         values.filter(F.length("value") > 1)
-        .select(F.explode(pairs).alias("pair"))
+        .select(F.explode(pairs).alias("pair"), "weight")
         .groupBy("pair")
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("weight").alias("n"))
     )
 
 
 def labelled_samples(df: DataFrame, ordinary_one_in: int = 16) -> tuple[DataFrame, DataFrame]:
-    """Random strings and ordinary identifiers of a corpus with a text column.
+    """Random strings and ordinary identifiers of a corpus with a text column: value and
+    weight.
 
-    Values that the patterns match are random strings. Ordinary identifiers are
-    long words without digits, one word in ``ordinary_one_in`` by its hash.
+    Values that the patterns match are random strings. Ordinary identifiers are the long
+    words, names and numbers outside them. Words without digits are plenty, so one in
+    ``ordinary_one_in`` by its hash stands for the others.
     """
     text = F.coalesce("text", F.lit(""))
     found = df.select(F.explode(base_spans(text)).alias("s")).select(
-        F.when(F.col("s.kind") == 0, F.regexp_extract("s.value", ASSIGN, 1)).otherwise(F.col("s.value")).alias("value")
+        F.when(F.col("s.kind") == 0, F.regexp_extract("s.value", ASSIGN, 1)).otherwise(F.col("s.value")).alias("value"),
+        F.lit(1).alias("weight"),
     )
-    words = df.select(F.explode(F.regexp_extract_all(text, F.lit(ORDINARY), F.lit(0))).alias("value"))
-    return found, words.filter(F.pmod(F.xxhash64("value"), F.lit(ordinary_one_in)) == 0)
+    rest = F.regexp_replace(text, "|".join(f"(?:{pattern})" for _, pattern in PATTERNS), " ")
+    words = df.select(F.explode(F.regexp_extract_all(rest, F.lit(ORDINARY), F.lit(0))).alias("value"))
+    words = words.withColumn("weight", F.when(F.col("value").rlike("[0-9]"), 1).otherwise(ordinary_one_in))
+    return found, words.filter((F.col("weight") == 1) | (F.pmod(F.xxhash64("value"), F.lit(ordinary_one_in)) == 0))
 
 
 def likelihood_ratios(random: DataFrame, ordinary: DataFrame) -> list[float]:
