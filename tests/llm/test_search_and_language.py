@@ -138,6 +138,18 @@ def test_base_scores_and_held_out_likelihood(spark):
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
+def test_every_training_document_shapes_the_classes(spark):
+    # Two made-up languages, each with rare names that three documents hold.
+    texts = made_up_texts(6, 3000) + made_up_texts(7, 3000, "bor eni gus pha ix")
+    rows = [(i, f"{t} {'first' if i < 3000 else 'second'}{i % 1000}") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    model = language_model.fit_language_model(docs, language_model.word_counts(docs))
+    places = [[p for word, p in model.places.items() if word.startswith(name)] for name in ("first", "second")]
+    assert [len(p) for p in places] == [1000, 1000]
+    first, second = (set(model.classes[language_model.SPELLED + np.array(p)]) for p in places)
+    assert not first & second
+
+
 def test_each_place_is_scored_once_with_what_precedes_it():
     sizes = np.array([1, 2, 16, 17, 63, 64, 65, 200, 112])
     classes = np.arange(sizes.sum()) % language_model.CLASSES
