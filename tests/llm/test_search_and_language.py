@@ -173,5 +173,29 @@ def test_each_place_is_scored_once_with_what_precedes_it():
         assert found[name][place] == pytest.approx((loss(up) - loss(down)) / 2e-5, rel=1e-3)
 
 
+def test_scoring_leaves_out_places_that_no_window_needs(monkeypatch):
+    sizes = np.array([3] * 64 + [208] * 64)
+    units = np.random.default_rng(0).integers(0, language_model.CLASSES, sizes.sum())
+    model = language_model.LanguageModel({"": 1}, 1, 1)
+    model.classes, model.shares = np.arange(language_model.CLASSES), np.zeros(language_model.CLASSES)
+    model.weights = language_model.first_weights()
+    before, following, places = language_model.laid_out(units, sizes)
+    whole, _ = language_model.attention(model.weights, before)
+    want = np.zeros(len(units))
+    window, place = np.nonzero(following >= 0)
+    want[places[window, place]] = whole[window, place, following[window, place]]
+    attention, computed = language_model.attention, []
+
+    def counted(*args):
+        found = attention(*args)
+        computed.append(found[0].shape[0] * found[0].shape[1])
+        return found
+
+    monkeypatch.setattr(language_model, "attention", counted)
+    assert np.allclose(model.log_chances(units, sizes), want, atol=1e-4)
+    # Here every window shares its block with windows that score the same places.
+    assert sum(computed) == len(units)
+
+
 def test_terms_are_ascii_letters_digits_and_all_beyond_ascii():
     assert lexical_search.terms_of("Ab_9-\u00c9\u00a0x\x7fy") == [b"ab", b"9", "\u00c9\u00a0x".encode(), b"y"]
