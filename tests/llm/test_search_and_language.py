@@ -150,6 +150,20 @@ def test_every_training_document_shapes_the_classes(spark):
     assert not first & second
 
 
+def test_subwords_stored_as_bytes_come_back():
+    units, sizes = np.array([5, 70000, 131072, 1, 0, 9]), np.array([3, 1, 2])
+    texts = language_model.packed(units, sizes)
+    for first, place in [(0, 0), (1, 3), (2, 4)]:
+        found, lengths = language_model.unpacked(texts.slice(first))
+        assert found.tolist() == units[place:].tolist() and lengths.tolist() == sizes[first:].tolist()
+
+
+def test_words_of_many_slices_are_counted_together(spark):
+    docs = spark.range(4, numPartitions=1).select(F.repeat(F.lit("one Two two "), 400_000).alias("text"))
+    got = {r.word: r.n for r in language_model.word_counts(docs).collect()}
+    assert got == {"one": 1_600_000, "two": 3_200_000, language_model.END: 4}
+
+
 def test_each_place_is_scored_once_with_what_precedes_it():
     sizes = np.array([1, 2, 16, 17, 63, 64, 65, 200, 112])
     classes = np.arange(sizes.sum()) % language_model.CLASSES
